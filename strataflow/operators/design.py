@@ -72,9 +72,9 @@ class SurveyDesign:
         return self._psus().groupBy(*self.by, H).agg(F.count(F.lit(1)).alias("__n"))
 
     def _design_consts(self, strata: DataFrame) -> DataFrame:
-        """(by, __N, __L): PSUs and lonely strata per design."""
+        """(by, __npsu, __nlonely): PSUs and lonely strata per design."""
         return strata.groupBy(*self.by).agg(
-            F.sum("__n").alias("__N"), F.count_if(F.col("__n") == 1).alias("__L")
+            F.sum("__n").alias("__npsu"), F.count_if(F.col("__n") == 1).alias("__nlonely")
         )
 
     def domain_weights(self, domain: Column) -> DataFrame:
@@ -161,13 +161,12 @@ class SurveyDesign:
         cells = self._cells([], value, None, domain).select(*b, H, J, "__y")
         psus = self._psus().join(cells, b + [H, J], "left").fillna(0.0, subset=["__y"])
         strata = self._strata()
-        consts = self._design_consts(strata).join(
-            psus.groupBy(*b).agg(F.sum("__y").alias("__Yall")), b, "left"
-        )
+        consts = _join(self._design_consts(strata), psus.groupBy(*b).agg(F.sum("__y").alias("__Yall")), b)
         per = psus.groupBy(*b, H).agg(
             F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__s"), F.sum(F.col("__y") ** 2).alias("__ss")
-        ).join(consts, b)
-        mean_all = F.try_divide(F.coalesce(F.col("__Yall"), F.lit(0.0)), F.col("__N"))
+        )
+        per = _join(per, consts, b)
+        mean_all = F.try_divide(F.coalesce(F.col("__Yall"), F.lit(0.0)), F.col("__npsu"))
         n = F.col("__n")
         term = F.when(
             n > 1, n / (n - 1) * (F.col("__ss") - F.col("__s") ** 2 / n)
@@ -176,6 +175,11 @@ class SurveyDesign:
 
 
 # ---------------------------------------------------------------------- variance cores
+def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Equi-join on keys; with no keys the right side is a one-row design total."""
+    return left.join(right, keys) if keys else left.crossJoin(right)
+
+
 def _stratum_info(strata: DataFrame, design_keys: list[str]) -> DataFrame:
     n = F.col("__n")
     return strata.select(
@@ -196,7 +200,7 @@ def linearized_ratio(y_cells: DataFrame, x_cells: DataFrame, den_keys: list[str]
     est_keys = den_keys + extra_keys
     info = _stratum_info(strata, design_keys)
     consts = strata.groupBy(*design_keys).agg(
-        F.sum("__n").alias("__N"), F.count_if(F.col("__n") == 1).alias("__L")
+        F.sum("__n").alias("__npsu"), F.count_if(F.col("__n") == 1).alias("__nlonely")
     )
     f = F.col("__f")
     n = F.col("__n")
@@ -227,15 +231,15 @@ def linearized_ratio(y_cells: DataFrame, x_cells: DataFrame, den_keys: list[str]
         F.sum(F.when(lon, F.col("__Syx")).otherwise(0.0)).alias("__Q2"),
         F.sum(F.when(lon, F.col("__Sy")).otherwise(0.0)).alias("__Qy"),
     )
-    est = num.join(den, den_keys).join(consts, design_keys)
+    est = _join(_join(num, den, den_keys), consts, design_keys)
     R = F.try_divide(F.col("__Y"), F.col("__X"))
     est = est.withColumn("__R", R)
     R = F.col("__R")
-    c = (F.col("__Y") - R * F.col("__X")) / F.col("__N")
+    c = (F.col("__Y") - R * F.col("__X")) / F.col("__npsu")
     nonlonely = F.col("__P1") - 2 * R * F.col("__P2") + R * R * F.col("__K")
     lonely = (
         F.col("__Q1") - 2 * R * F.col("__Q2") + R * R * F.col("__XLxx")
-        - 2 * c * (F.col("__Qy") - R * F.col("__XLx")) + F.col("__L") * c * c
+        - 2 * c * (F.col("__Qy") - R * F.col("__XLx")) + F.col("__nlonely") * c * c
     )
     var = F.greatest(F.lit(0.0), F.try_divide(nonlonely + lonely, F.col("__X") ** 2))
     return est.select(*est_keys, "__Y", "__X", "__R", var.alias("__var"))
@@ -250,7 +254,7 @@ def linearized_total(y_cells: DataFrame, est_keys: list[str], strata: DataFrame,
     """
     info = _stratum_info(strata, design_keys)
     consts = strata.groupBy(*design_keys).agg(
-        F.sum("__n").alias("__N"), F.count_if(F.col("__n") == 1).alias("__L")
+        F.sum("__n").alias("__npsu"), F.count_if(F.col("__n") == 1).alias("__nlonely")
     )
     f, n, lon = F.col("__f"), F.col("__n"), F.col("__lonely")
     ys = y_cells.groupBy(*est_keys, H).agg(F.sum("__y").alias("__Sy"), F.sum(F.col("__y") ** 2).alias("__Syy"))
@@ -260,7 +264,8 @@ def linearized_total(y_cells: DataFrame, est_keys: list[str], strata: DataFrame,
         F.sum(f * (F.col("__Syy") - F.col("__Sy") ** 2 / n)).alias("__P1"),
         F.sum(F.when(lon, F.col("__Syy")).otherwise(0.0)).alias("__Q1"),
         F.sum(F.when(lon, F.col("__Sy")).otherwise(0.0)).alias("__Qy"),
-    ).join(consts, design_keys)
-    c = F.col("__Y") / F.col("__N")
-    var = F.col("__P1") + F.col("__Q1") - 2 * c * F.col("__Qy") + F.col("__L") * c * c
+    )
+    num = _join(num, consts, design_keys)
+    c = F.col("__Y") / F.col("__npsu")
+    var = F.col("__P1") + F.col("__Q1") - 2 * c * F.col("__Qy") + F.col("__nlonely") * c * c
     return num.select(*est_keys, "__Y", F.greatest(F.lit(0.0), var).alias("__var"))

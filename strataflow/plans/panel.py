@@ -64,7 +64,7 @@ def write_table(spark: SparkSession, df: DataFrame, job: str, partition_by: list
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def clean_table(spark: SparkSession, data_dir: str, years: list[str] | None = None) -> DataFrame:
