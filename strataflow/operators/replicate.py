@@ -21,6 +21,16 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
     return left.join(right, keys, how) if keys else left.crossJoin(right)
 
 
+def _join_ns(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join where NULL keys match (a NULL group is a group)."""
+    r = right.select(*[F.col(k).alias(f"__rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__rk_{k}" for k in keys])
+
+
 def _cells(design: SurveyDesign, group: str | Column, domain: Column, gname: str):
     g = F.col(group) if isinstance(group, str) else group
     y = design._cells([g.alias(gname)], design.weight_col, None, domain)
@@ -76,7 +86,7 @@ def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     # Corrections on the strata where the group has cells.
     yc = y_cells.join(xj.select(*b, H, J, "__Xr"), b + [H, J]).join(st, b + [H])
     yhg = yc.groupBy(*b, gname, H).agg(F.sum("__y").alias("__Yhg"))
-    yc = yc.join(yhg, b + [gname, H]).join(Yg.select(*b, gname, "__Yg", "__p"), b + [gname])
+    yc = _join_ns(_join_ns(yc, yhg, b + [gname, H]), Yg.select(*b, gname, "__Yg", "__p"), b + [gname])
     K = F.col("__Yg") + (F.col("__f") - 1) * F.col("__Yhg")
     yc = yc.withColumn("__K", K)
     okr = F.col("__Xr") > 0
@@ -95,7 +105,7 @@ def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Colu
               - 2 * p * Kc * (F.col("__Bh") - F.col("__SG1")) + p * p * (F.col("__Mh") - F.col("__SGn")))
     base_h = Ygc * Ygc * F.col("__Ah") - 2 * p * Ygc * F.col("__Bh") + p * p * F.col("__Mh")
     corr = corr.groupBy(*b, gname).agg(F.sum(F.col("__c") * (true_h - base_h)).alias("__corr"))
-    est = _join(Yg, design_sums, b, "left").join(corr, b + [gname], "left").fillna(0.0, subset=["__corr"])
+    est = _join_ns(_join(Yg, design_sums, b, "left"), corr, b + [gname], "left").fillna(0.0, subset=["__corr"])
     base = (F.col("__Yg") ** 2 * F.coalesce(F.col("__A"), F.lit(0.0))
             - 2 * F.col("__p") * F.col("__Yg") * F.coalesce(F.col("__B"), F.lit(0.0))
             + F.col("__p") ** 2 * F.coalesce(F.col("__M"), F.lit(0.0)))
@@ -145,7 +155,7 @@ def bootstrap_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     nrep = xr.groupBy(*b).agg(F.count(F.lit(1)).alias("__R"))
     full = y_cells.groupBy(*b, gname).agg(F.sum("__y").alias("__Y"))
     full = _join(full, x_cells.groupBy(*b).agg(F.sum("__x").alias("__X")), b)
-    out = _join(full.join(s, b + [gname], "left").fillna(0.0, subset=["__S1", "__S2"]), nrep, b)
+    out = _join(_join_ns(full, s, b + [gname], "left").fillna(0.0, subset=["__S1", "__S2"]), nrep, b)
     R = F.col("__R")
     var = F.try_divide(F.col("__S2") - F.col("__S1") ** 2 / R, R - 1)
     return out.select(*b, gname, F.try_divide("__Y", "__X").alias("pct"),
