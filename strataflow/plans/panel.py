@@ -67,10 +67,45 @@ def write_table(spark: SparkSession, df: DataFrame, job: str, partition_by: list
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _input_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, bytes, last modified) of each input, read from the file system listing."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        status = fs.getFileStatus(hp)
+        out.append((p, int(fs.getContentSummary(hp).getLength()), int(status.getModificationTime())))
+    return tuple(out)
+
+
+_CLEAN_TABLES: dict = {}
+
+
 def clean_table(spark: SparkSession, data_dir: str, years: list[str] | None = None) -> DataFrame:
     """The clean person-year table (one row per year and person, every kept column),
-    written once and read back for the estimates built on it."""
-    return write_table(spark, clean_years(spark, data_dir, years).clean, "clean_person_years")
+    written once and read back for the estimates built on it.
+
+    Within one Spark application, a clean table already written for the same inputs
+    (same files, sizes and modification times) is read again instead of rebuilt:
+    analysts run many estimates over one clean table.
+    """
+    years = years or layout.DEFAULT_YEARS
+    sig = _input_signature(spark, [year_path(data_dir, y) for y in years])
+    key = (spark.sparkContext.applicationId, data_dir, tuple(years), sig)
+    cached = _CLEAN_TABLES.get(key)
+    if cached is not None:
+        path, schema = cached
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except Exception:
+            _CLEAN_TABLES.pop(key, None)
+    clean = clean_years(spark, data_dir, years).clean
+    path = new_run_dir(spark, "clean_person_years")
+    clean.write.mode("errorifexists").parquet(path)
+    _CLEAN_TABLES[key] = (path, clean.schema)
+    return spark.read.schema(clean.schema).parquet(path)
 
 
 def load_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def parse_fixed_width(records: DataFrame, fields: list[Field], *, skip: tuple[st
     The numeric slices of a record form one array; a single higher-order function
     finds the first bad one, which keeps the generated code small for wide layouts.
     """
-    rec = F.regexp_replace(F.col(record_col), "\r\\z", "")
+    raw = F.col(record_col)
+    rec = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
     end = max(f.start + f.width - 1 for f in fields)
     keep = [f for f in fields if f.name not in skip]
     numeric = [f for f in keep if f.kind != "string"]
