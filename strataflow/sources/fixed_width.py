@@ -56,8 +56,9 @@ def parse_fixed_width(records: DataFrame, fields: list[Field], *, skip: tuple[st
     row with every layout field except ``skip``: the trimmed slice, blank as NULL,
     numeric fields cast.
 
-    The numeric slices of a record form one array; a single higher-order function
-    finds the first bad one, which keeps the generated code small for wide layouts.
+    Each numeric field gets one flat validity test; the tests form one array whose
+    first true position names the bad field. Flat, separate expressions keep the
+    generated code splittable for wide layouts.
     """
     raw = F.col(record_col)
     rec = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
@@ -65,16 +66,17 @@ def parse_fixed_width(records: DataFrame, fields: list[Field], *, skip: tuple[st
     keep = [f for f in fields if f.name not in skip]
     numeric = [f for f in keep if f.kind != "string"]
     r = F.col("__r")
-    slices = F.array(*[F.trim(F.substring(r, f.start, f.width)) for f in numeric])
-    kinds = F.array(*[F.lit(f.kind) for f in numeric])
-    names = F.array(*[F.lit(f.name) for f in numeric])
 
-    def bad(s: Column, kind: Column) -> Column:
-        num = s.rlike(DECIMAL)
-        frac = num & (kind == "int") & (s.try_cast("double") != F.floor(s.try_cast("double")))
-        return (s != "") & (~num | frac)
+    def bad(f: Field) -> Column:
+        s = F.trim(F.substring(r, f.start, f.width))
+        flag = (s != "") & ~s.rlike(DECIMAL)
+        if f.kind == "int":
+            d = s.try_cast("double")
+            flag = flag | (d != F.floor(d))
+        return flag
 
-    flags = F.zip_with(slices, kinds, bad)
+    flags = F.array(*[bad(f) for f in numeric])
+    names = F.array(*[F.lit(f.name) for f in numeric])
     first_bad = F.array_position(flags, True)
     base = (records.select(*keys, rec.alias("__r"))
             .where(~F.col("__r").rlike("^ *\\z"))

@@ -213,6 +213,7 @@ def exact_quantile(xs, ws, q):
 
 
 def test_weighted_quantiles_within_tolerance(spark):
+    # made-up zero-inflated, long-tailed spending with skewed weights
     rnd = random.Random(7)
     rows = [(k, float(rnd.choice([0, 0, 0]) if rnd.random() < 0.3 else round(rnd.lognormvariate(7, 1.5))),
              rnd.paretovariate(2)) for k in ["x", "y"] for _ in range(3000)]

@@ -39,6 +39,7 @@ def test_age_bands(spark):
 
 
 def _coverage_frame(spark, seed=3, n=60):
+    # made-up monthly codes, with reserved negatives and a NULL month now and then
     rnd = np.random.default_rng(seed)
     cols = layout.harmonized_monthly()
     rows = []
@@ -88,6 +89,7 @@ def test_fixed_width_parsing(spark):
 
 
 def test_weighted_logistic_matches_numpy(spark):
+    # made-up outcomes drawn from a known logistic model
     rnd = np.random.default_rng(11)
     n = 2000
     x1 = rnd.normal(size=n)
@@ -107,6 +109,7 @@ def test_weighted_logistic_matches_numpy(spark):
 
 
 def test_raking_hits_margins(spark):
+    # made-up people and made-up population totals
     rnd = np.random.default_rng(5)
     rows = [("2018", int(rnd.integers(1, 3)), int(rnd.integers(1, 5)), float(rnd.uniform(1, 10))) for _ in range(500)]
     df = spark.createDataFrame(rows, "yr string, sex int, region int, w double")
