@@ -37,26 +37,46 @@ def checked_int(c: Column, name: str) -> Column:
     ).alias(name)
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _checked_int_sql(name: str) -> str:
+    """SQL text of :func:`checked_int` for one stored column."""
+    q = _ident(name)
+    msg = f"column {name}: value is not an int".replace("\\", "\\\\").replace("'", "\\'")
+    return f"CASE WHEN {q} IS NULL OR {q} = floor({q}) THEN CAST({q} AS INT) ELSE raise_error('{msg}') END"
+
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType)
 
 
-def _typed_read(spark: SparkSession, path: str, declared: dict[str, T.DataType]) -> DataFrame:
+def _typed_read(spark: SparkSession, path: str, declared: dict[str, T.DataType],
+                names: dict[str, str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Read a Parquet file with a declared schema built from the stored one.
 
     A column declared int that is stored as an integer is read as int directly; one
     stored as a wider or floating type is read as double and checked. Doubles are
-    read as double (integers widen on read).
+    read as double (integers widen on read). ``names`` maps each output column to
+    the stored column it comes from (default: every declared column, same name);
+    ``extra`` adds SQL expressions to the same projection. The projection is given
+    as SQL text in one call, which keeps building a wide read cheap.
     """
     stored = {f.name: f.dataType for f in file_schema(spark, path)}
-    fields, needs_check = [], []
+    fields, needs_check = [], set()
     for name, t in declared.items():
         if isinstance(t, T.IntegerType) and not isinstance(stored[name], _INTEGRAL):
             fields.append(T.StructField(name, T.DoubleType()))
-            needs_check.append(name)
+            needs_check.add(name)
         else:
             fields.append(T.StructField(name, t))
     raw = spark.read.schema(T.StructType(fields)).parquet(path)
-    return raw.select(*[checked_int(F.col(n), n) if n in needs_check else F.col(n) for n in declared])
+    names = names if names is not None else {n: n for n in declared}
+    exprs = []
+    for out, src in names.items():
+        value = _checked_int_sql(src) if src in needs_check else _ident(src)
+        exprs.append(f"{value} AS {_ident(out)}")
+    return raw.selectExpr(*exprs, *extra)
 
 
 def declared_type(name: str, yy: str) -> T.DataType:
@@ -103,8 +123,26 @@ def harmonize_year(df: DataFrame, year: str | int) -> DataFrame:
 
 
 def read_year_file(spark: SparkSession, path: str, year: str | int) -> DataFrame:
-    """Typed, harmonized person-year rows of one yearly file (repeats kept)."""
-    return harmonize_year(scan_year_file(spark, path, year), year)
+    """Typed, harmonized person-year rows of one yearly file (repeats kept).
+
+    The same rows as ``harmonize_year(scan_year_file(...))``, read with one
+    projection that types, renames and orders the kept columns and adds the year.
+    Raises ValueError when a required column is missing.
+    """
+    yy = layout.yy(year)
+    stored = file_columns(spark, path)
+    missing = missing_required(stored, year)
+    if missing:
+        raise ValueError(f"year {year}: missing required columns {missing}")
+    named = set(layout.named_columns(year))
+    keep = [c for c in stored if c in named or layout.matches_monthly(c)]
+    source = {harmonize_name(c, yy): c for c in keep}
+    declared = {c: declared_type(c, yy) for c in keep}
+    order = [c for c in layout.canonical_columns() if c != "meps_year"]
+    at = layout.canonical_columns().index("meps_year")
+    df = _typed_read(spark, path, declared, {c: source[c] for c in order}, (f"'{int(year)}' AS meps_year",))
+    cols = df.columns
+    return df.select(*cols[:at], "meps_year", *[c for c in cols[at:] if c != "meps_year"])
 
 
 LINKAGE_SCHEMA = T.StructType(
