@@ -19,6 +19,10 @@ CHECKS = ["rows", "repeated_rows", "repeated_ids", "zero_weight", "negative_weig
           "null_months", "reserved_months", "missing_columns", "single_psu_strata"]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _year_checks(spark: SparkSession, data_dir: str, year: str) -> DataFrame:
     df = scan_year_file(spark, year_path(data_dir, year), year)
     yy = layout.yy(year)
@@ -28,37 +32,37 @@ def _year_checks(spark: SparkSession, data_dir: str, year: str) -> DataFrame:
     months = [c for c in layout.monthly_columns(year) if c in present]
     w = f"PERWT{yy}F"
 
-    def has(c: str):
-        return F.col(c) if c in present else F.lit(None)
-
-    null_design = has("VARSTR").isNull() | has("VARPSU").isNull() | has(w).isNull()
-    any_null_month = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in months], F.lit(False))
-    any_neg_month = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in months], F.lit(False))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(has(w) == 0).alias("zero_weight"),
-        F.count_if(has(w) < 0).alias("negative_weight"),
-        F.count_if(null_design).alias("null_design"),
-        F.count_if(any_null_month).alias("null_months"),
-        F.count_if(any_neg_month).alias("reserved_months"),
+    def has(c: str) -> str:
+        return _q(c) if c in present else "NULL"
+
+    null_design = f"{has('VARSTR')} IS NULL OR {has('VARPSU')} IS NULL OR {has(w)} IS NULL"
+    any_null_month = " OR ".join(f"{_q(c)} IS NULL" for c in months) or "false"
+    any_neg_month = " OR ".join(f"coalesce({_q(c)} < 0, false)" for c in months) or "false"
+    counts = df.selectExpr(
+        "count(1) AS rows",
+        f"count_if({has(w)} = 0) AS zero_weight",
+        f"count_if({has(w)} < 0) AS negative_weight",
+        f"count_if({null_design}) AS null_design",
+        f"count_if({any_null_month}) AS null_months",
+        f"count_if({any_neg_month}) AS reserved_months",
     )
     distinct_rows = df.select(*kept).dropDuplicates()
     per_id = distinct_rows.groupBy("DUPERSID").agg(F.count(F.lit(1)).alias("__k"))
     repeats = per_id.agg(
         F.sum("__k").alias("__distinct"), F.count_if(F.col("__k") > 1).alias("repeated_ids"))
-    psus = df.select(has("VARSTR").alias("__h"), has("VARPSU").alias("__j")).distinct()
+    psus = df.selectExpr(f"{has('VARSTR')} AS __h", f"{has('VARPSU')} AS __j").distinct()
     single = psus.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).agg(
         F.count_if(F.col("__n") == 1).alias("single_psu_strata"))
-    wide = counts.crossJoin(repeats).crossJoin(single).select(
+    wide = counts.crossJoin(repeats).crossJoin(single).selectExpr(
         "rows",
-        (F.col("rows") - F.coalesce(F.col("__distinct"), F.lit(0))).alias("repeated_rows"),
-        F.coalesce(F.col("repeated_ids"), F.lit(0)).alias("repeated_ids"),
+        "rows - coalesce(__distinct, 0) AS repeated_rows",
+        "coalesce(repeated_ids, 0) AS repeated_ids",
         "zero_weight", "negative_weight", "null_design", "null_months", "reserved_months",
-        F.lit(len(missing)).alias("missing_columns"),
+        f"{len(missing)} AS missing_columns",
         "single_psu_strata",
     )
-    long = wide.select(*[F.col(c).cast("bigint").alias(c) for c in CHECKS]).unpivot([], CHECKS, "check", "n")
-    return long.select(F.lit(str(year)).alias("meps_year"), "check", "n")
+    long = wide.selectExpr(*[f"CAST({c} AS BIGINT) AS {c}" for c in CHECKS]).unpivot([], CHECKS, "check", "n")
+    return long.selectExpr(f"'{int(year)}' AS meps_year", "check", "n")
 
 
 def validate_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
