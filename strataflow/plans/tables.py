@@ -14,11 +14,14 @@ from strataflow.functions.labels import title_case as title_case_col
 from strataflow.functions.names import harmonize_names as harmonized
 from strataflow.operators.codebook import decode, describe
 from strataflow.operators.harmonize import pooled_weight as pooled_weight_col
+from strataflow.operators.harmonize import relocate
 from strataflow.operators.harmonize import tag_year as tag_year_op
 from strataflow.operators.joins import left_join_null_safe
+from strataflow.operators.reshape import pivot_sources as pivot_sources_op
 from strataflow.plans.coverage import prx_cohort
 from strataflow.plans.panel import (
     clean_person_years,
+    clean_table,
     load_codebook,
     load_linkage,
     load_years,
@@ -59,6 +62,35 @@ def tag_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_year_op(df, 2021).select("DUPERSID", "meps_year")
 
 
+# The monthly coverage block of a harmonized row: seven sources and the any-coverage flag.
+MONTHLY_PATTERN = "^(PRI|PEG|PNG|POG|PRX|MCR|MCD|INS)(JA|FE|MA|AP|MY|JU|JL|AU|SE|OC|NO|DE)YY$"
+
+
+def select_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 61 named columns of every yearly file, harmonized and stacked with the year.
+
+    A file missing one of them fails the job; the monthly block is pruned at the scan.
+    """
+    named = [c for c in layout.harmonized_named() if c != "DUPERSID"]
+    return load_years(spark, data_dir).select("DUPERSID", "meps_year", *named)
+
+
+def select_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 96 monthly coverage columns of every stacked row, chosen by name pattern."""
+    stacked = load_years(spark, data_dir)
+    return stacked.select("DUPERSID", "meps_year", stacked.colRegex(f"`{MONTHLY_PATTERN}`"))
+
+
+def relocate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean person-year and month, the released source flags with the derived
+    other-coverage flag OTH moved right before the any-coverage flag INS."""
+    clean = clean_table(spark, data_dir)
+    ids = ["DUPERSID", "meps_year"]
+    flags = pivot_sources_op(clean, ids)
+    oth = (~F.col("MCR") & ~F.col("PRI") & ~F.col("MCD") & F.col("INS")).alias("OTH")
+    return relocate(flags.select("*", oth), "OTH", before="INS")
+
+
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five harmonized years stacked by name, every row kept."""
     return load_years(spark, data_dir).select(*STACKED_VIEW)
