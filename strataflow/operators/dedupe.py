@@ -2,8 +2,8 @@
 
 Exact repeated rows count once; a key (year, person) that still carries several
 different rows is set aside as a conflict. The plan is three aggregates over the
-same exchange: distinct rows (combined map-side, so a key repeated millions of
-times collapses before the shuffle), distinct rows per key, and a semi-join that
+same exchange: distinct rows (grouped on one struct of all columns and combined
+map-side, so a key repeated millions of times collapses before the shuffle), distinct rows per key, and a semi-join that
 keeps the keys with exactly one distinct row. No row set is ever collected into a
 task or the driver.
 """
@@ -28,7 +28,9 @@ class Deduped:
 
 def dedupe_keys(df: DataFrame, keys: list[str]) -> Deduped:
     """One row per key whose rows are all identical; keys with differing rows set aside."""
-    distinct_rows = df.dropDuplicates()
+    # Grouping on one struct of all columns is the same distinct as grouping on
+    # every column, and compiles to far smaller generated code for wide rows.
+    distinct_rows = df.selectExpr("struct(*) AS __row").dropDuplicates().select("__row.*")
     per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
     clean_keys = per_key.where(F.col("__rows") == 1).select(*keys)
     conflict_keys = per_key.where(F.col("__rows") > 1).select(*keys)
