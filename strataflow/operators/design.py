@@ -67,9 +67,10 @@ class SurveyDesign:
     def _psus(self) -> DataFrame:
         return self.rows().select(*self.by, H, J).distinct()
 
-    def _strata(self) -> DataFrame:
-        """(by, __h, __n): PSUs per stratum of the full design."""
-        return self._psus().groupBy(*self.by, H).agg(F.count(F.lit(1)).alias("__n"))
+    def _strata(self, psus: DataFrame | None = None) -> DataFrame:
+        """(by, __h, __n): PSUs per stratum of the full design (from ``psus`` when given)."""
+        psus = psus if psus is not None else self._psus()
+        return psus.groupBy(*self.by, H).agg(F.count(F.lit(1)).alias("__n"))
 
     def _design_consts(self, strata: DataFrame) -> DataFrame:
         """(by, __npsu, __nlonely): PSUs and lonely strata per design."""
@@ -89,13 +90,33 @@ class SurveyDesign:
         )
 
     # ------------------------------------------------------------------ cells
-    def _cells(self, keys: list[Column], y: Column, x: Column | None, where: Column) -> DataFrame:
-        """Sum y (and x) per (by, keys, stratum, psu) over rows where ``where`` is true."""
+    def _cells(self, keys: list[tuple[str, Column]], y: Column, x: Column | None, where: Column) -> DataFrame:
+        """Sum y (and x) per (by, keys, stratum, psu) over rows where ``where`` is true;
+        ``keys`` are (output name, expression) pairs."""
+        return self._cells_and_psus(keys, y, x, where)[0]
+
+    def _cells_and_psus(self, keys: list[tuple[str, Column]], y: Column, x: Column | None,
+                        where: Column) -> tuple[DataFrame, DataFrame]:
+        """Domain cells and the PSU list of the full design from one pass over the rows.
+
+        Rows are aggregated once to (by, in-domain flag, keys, stratum, psu); rows
+        outside the domain keep NULL keys and only mark their PSU as present. The
+        cells are the in-domain part; the PSUs (by, __h, __j) are the distinct PSUs
+        of all of them. Both come from the same exchange.
+        """
         r = self.rows()
-        aggs = [F.sum(y).alias("__y")]
+        d = F.coalesce(where, F.lit(False)).alias("__in")
+        key_cols = [F.when(F.col("__in"), k).alias(f"__k{i}") for i, (_, k) in enumerate(keys)]
+        aggs = [F.sum(F.when(F.col("__in"), y)).alias("__y")]
         if x is not None:
-            aggs.append(F.sum(x).alias("__x"))
-        return r.where(F.coalesce(where, F.lit(False))).groupBy(*self.by, *keys, H, J).agg(*aggs)
+            aggs.append(F.sum(F.when(F.col("__in"), x)).alias("__x"))
+        tagged = r.select("*", d)
+        all_cells = tagged.groupBy(*self.by, "__in", *key_cols, H, J).agg(*aggs)
+        out_keys = [F.col(f"__k{i}").alias(name) for i, (name, _) in enumerate(keys)]
+        sums = ["__y", "__x"] if x is not None else ["__y"]
+        cells = all_cells.where(F.col("__in")).select(*self.by, *out_keys, H, J, *sums)
+        psus = all_cells.select(*self.by, H, J).distinct()
+        return cells, psus
 
     # ------------------------------------------------------------------ estimators
     def proportion(self, group: str | Column, domain: Column, name: str | None = None) -> DataFrame:
@@ -106,9 +127,9 @@ class SurveyDesign:
         """
         g = _as_col(group)
         gname = name or (group if isinstance(group, str) else "group")
-        y_cells = self._cells([g.alias(gname)], F.col(W), None, domain)
+        y_cells, psus = self._cells_and_psus([(gname, g)], F.col(W), None, domain)
         x_cells = y_cells.groupBy(*self.by, H, J).agg(F.sum("__y").alias("__x"))
-        est = linearized_ratio(y_cells, x_cells, list(self.by), [gname], self._strata(), list(self.by))
+        est = linearized_ratio(y_cells, x_cells, list(self.by), [gname], self._strata(psus), list(self.by))
         return est.select(*self.by, gname, F.col("__R").alias("pct"), F.sqrt("__var").alias("pct_se"))
 
     def ratio(self, numerator: Column, denominator: Column, domain: Column, group: str | Column | None = None,
@@ -119,12 +140,12 @@ class SurveyDesign:
         gname = None
         if group is not None:
             gname = name or (group if isinstance(group, str) else "group")
-            keys = [_as_col(group).alias(gname)]
-        cells = self._cells(keys, numerator, denominator, domain)
+            keys = [(gname, _as_col(group))]
+        cells, psus = self._cells_and_psus(keys, numerator, denominator, domain)
         kn = [gname] if gname else []
         y_cells = cells.select(*self.by, *kn, H, J, "__y")
         x_cells = cells.select(*self.by, *kn, H, J, "__x")
-        est = linearized_ratio(y_cells, x_cells, list(self.by) + kn, [], self._strata(), list(self.by))
+        est = linearized_ratio(y_cells, x_cells, list(self.by) + kn, [], self._strata(psus), list(self.by))
         return est.select(*self.by, *kn, F.col("__R").alias("ratio"), F.sqrt("__var").alias("se"),
                           F.col("__Y").alias("num"), F.col("__X").alias("den"))
 
@@ -139,10 +160,10 @@ class SurveyDesign:
         gname = None
         if group is not None:
             gname = name or (group if isinstance(group, str) else "group")
-            keys = [_as_col(group).alias(gname)]
-        y_cells = self._cells(keys, value, None, domain)
+            keys = [(gname, _as_col(group))]
+        y_cells, psus = self._cells_and_psus(keys, value, None, domain)
         kn = [gname] if gname else []
-        est = linearized_total(y_cells, list(self.by) + kn, self._strata(), list(self.by))
+        est = linearized_total(y_cells, list(self.by) + kn, self._strata(psus), list(self.by))
         return est.select(*self.by, *kn, F.col("__Y").alias("total"), F.sqrt("__var").alias("se"))
 
     @property
@@ -158,9 +179,9 @@ class SurveyDesign:
         PSU total of the design. Strata without domain rows are listed too.
         """
         b = list(self.by)
-        cells = self._cells([], value, None, domain).select(*b, H, J, "__y")
-        psus = self._psus().join(cells, b + [H, J], "left").fillna(0.0, subset=["__y"])
-        strata = self._strata()
+        cells, all_psus = self._cells_and_psus([], value, None, domain)
+        psus = all_psus.join(cells.select(*b, H, J, "__y"), b + [H, J], "left").fillna(0.0, subset=["__y"])
+        strata = self._strata(all_psus)
         consts = _join(self._design_consts(strata), psus.groupBy(*b).agg(F.sum("__y").alias("__Yall")), b)
         per = psus.groupBy(*b, H).agg(
             F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__s"), F.sum(F.col("__y") ** 2).alias("__ss")

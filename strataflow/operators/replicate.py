@@ -33,7 +33,7 @@ def _join_ns(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
 
 def _cells(design: SurveyDesign, group: str | Column, domain: Column, gname: str):
     g = F.col(group) if isinstance(group, str) else group
-    y = design._cells([g.alias(gname)], design.weight_col, None, domain)
+    y = design._cells([(gname, g)], design.weight_col, None, domain)
     x = y.groupBy(*design.by, H, J).agg(F.sum("__y").alias("__x"))
     return y, x
 
