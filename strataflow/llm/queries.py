@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataflow.llm import exact_dedup, html_text, mixing, packing, quality, token_files, topk_search, toxicity
+from strataflow.llm import exact_dedup, html_text, jaccard_join, mixing, packing, quality, suffix_dedup, token_files, topk_search, toxicity
 from strataflow.llm.samples import hash_fold
 
 
@@ -72,3 +72,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mixing.mix_sources(table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, limit=2)
     return mix.place(mix.sizes).select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                                        (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document and the number of different texts it is linked to."""
+    docs = table(spark, data_dir, "documents")
+    return jaccard_join.count_links(docs, jaccard_join.near_duplicates(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    cut = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
