@@ -40,6 +40,7 @@ CLUTTER_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising
                  "related", "recommended", "recommendations", "share", "sharing", "social", "menu", "nav", "navbar", "navigation", "breadcrumb",
                  "breadcrumbs", "pagination", "pager", "footer", "header", "masthead", "toolbar", "copyright", "search", "skip", "trending"}
 KEPT_TAGS = {"html", "body", "main", "article"}
+MARKED, MARKED_WEIGHT = {"main", "article"}, 3  # elements that say they hold the article
 
 
 def _is_clutter(tag: str, attributes: str) -> bool:
@@ -135,13 +136,14 @@ def main_text(html: str | None) -> str:
             while up >= 0:
                 points[up] += own / level
                 up, level = parents[up], level + 1
+    points = [p * MARKED_WEIGHT if tag in MARKED else p for p, tag in zip(points, tags)]
     best = max((i for i in range(n) if tags[i] in CONTAINERS), key=lambda i: (points[i], i))
     up = best
-    while up > 0 and tags[up] not in ("article", "main"):
+    while up > 0 and tags[up] not in MARKED:
         up = parents[up]
     best = up or best
     kept = [(best, last[best])]
-    if tags[best] not in ("article", "main", "body", "html"):
+    if tags[best] not in KEPT_TAGS:
         i = parents[best] + 1
         while i <= last[parents[best]]:
             weight = sum(chars[i: last[i] + 1]) - 2 * sum(linked[i: last[i] + 1])

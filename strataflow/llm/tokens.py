@@ -18,8 +18,8 @@ import regex
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Latin, Greek, Cyrillic and general punctuation.
 SETTLED = regex.compile(r"[\x00-ɏΑ-ωА-я‐-‧‰-⁞€]*+")
-REMEMBERED = 300_000  # parts kept at once; only speed depends on it
-GROUP_CHARS = 1_000_000  # texts are split in groups of about this size
+REMEMBERED = 150_000  # parts kept at once; only speed depends on it
+GROUP_CHARS = 200_000  # texts are split in groups of about this size
 
 
 class TextEncoder:

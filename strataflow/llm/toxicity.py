@@ -81,12 +81,10 @@ def train(toxic: list[str | None], unlabelled: list[str | None], prior: float, m
     toxic, unlabelled = list(dict.fromkeys(t or "" for t in toxic)), list(dict.fromkeys(t or "" for t in unlabelled))
     if not toxic or not unlabelled or prior <= 0:
         return ToxicityModel({}, -30.0)
-    in_toxic, in_all = Counter(), Counter()
-    for t in toxic:
-        in_toxic.update(text_features(t))
-    for t in unlabelled:
-        in_all.update(text_features(t))
-    known = [f for f, n in in_toxic.items() if n >= 3] + [f for f, n in in_all.items() if n >= 20 and in_toxic[f] < 3]
+    in_toxic = Counter(f for t in toxic for f in text_features(t))
+    in_toxic = {f: n for f, n in in_toxic.items() if n >= 3}
+    in_all = Counter(f for t in unlabelled for f in text_features(t) & in_toxic.keys())
+    known = list(in_toxic)
     a, b = (np.array([c[f] for f in known], dtype=float) for c in (in_toxic, in_all))
     share = (a + b + 1) / (len(toxic) + len(unlabelled) + 2)
     surprise = (a / len(toxic) - b / len(unlabelled)) / np.sqrt(share * (1 - share) * (1 / len(toxic) + 1 / len(unlabelled)))
@@ -103,7 +101,7 @@ def train(toxic: list[str | None], unlabelled: list[str | None], prior: float, m
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 max_toxic: int = 4_000, max_unlabelled: int = 12_000) -> ToxicityModel:
+                 max_toxic: int = 3_000, max_unlabelled: int = 9_000) -> ToxicityModel:
     """Train on at most ``max_toxic`` documents labelled 1 and ``max_unlabelled`` others
     drawn from ``docs`` without regard to labels. The class prior is the share of 1
     among the labels. Both samples are fixed by a hash of the id.
