@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strataflow.llm.tokens import TextEncoder
+from strataflow.llm.tokens import text_encoder
 from strataflow.plans.panel import write_table
 
 PIECES = "id bigint, no_id boolean, piece int, start long, length int, ids_crc32 long, part int, place long"
@@ -97,7 +97,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     import zlib
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, seen, part = TextEncoder(vocabulary), Counter(), TaskContext.get().partitionId()
+        encoder, seen, part = text_encoder(vocabulary), Counter(), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []

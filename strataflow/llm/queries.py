@@ -17,9 +17,9 @@ ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder. Texts differ widely in size, so batches for Python are
-    bounded by bytes (8 MB unless the session says otherwise), not only by rows."""
-    if int(spark.conf.get(ARROW_BYTES)) > 1 << 30:
-        spark.conf.set(ARROW_BYTES, str(8 << 20))
+    bounded by 8 MB, unless the application was started with a bound of its own."""
+    if not spark.sparkContext.getConf().contains(ARROW_BYTES):
+        spark.conf.set(ARROW_BYTES, "8m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strataflow.llm.tokens import TextEncoder
+from strataflow.llm.tokens import text_encoder
 from strataflow.plans.panel import new_run_dir, write_table
 
 MAGIC = b"DACIDS01"
@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
         from pyarrow import fs
         from pyspark import TaskContext
 
-        encoder, part = TextEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, part = text_encoder(vocabulary), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)

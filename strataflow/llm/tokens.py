@@ -2,44 +2,48 @@
 
 The vocabulary is a byte-level BPE, which first splits a text by a fixed pattern
 and then merges inside each part alone. So each distinct part is encoded by the
-library once and remembered; texts are put together from these parts. Texts that
-hold an added token, or letters for which two engines' Unicode tables may differ,
-go through the library whole.
+library's model once and remembered; texts are put together from these parts. Texts
+that hold an added token or letters of scripts other than Latin go through the library
+whole, since its pattern may class them by another Unicode version.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from struct import pack
 
-import regex
+import numpy as np
 
-# The split pattern of the byte-level vocabulary.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Latin, Greek, Cyrillic and general punctuation.
-SETTLED = regex.compile(r"[\x00-ɏΑ-ωА-я‐-‧‰-⁞€]*+")
-REMEMBERED = 150_000  # parts kept at once; only speed depends on it
+# The split pattern of the byte-level vocabulary, for the characters in LATIN.
+LETTER, NUMBER, SPACE = "a-zA-ZªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+NOT_LATIN = re.compile("[^\x00-ɏ‐-‧‰-⁞€]")  # general punctuation counts as Latin
+REMEMBERED = 120_000  # parts in each of two generations; only speed depends on it
 GROUP_CHARS = 200_000  # texts are split in groups of about this size
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones
+    for themselves, the others for characters from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class TextEncoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = regex.compile("|".join(map(regex.escape, added))) if added else None
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
-
-    def _library(self, texts: list[str]) -> Iterator[bytes]:
-        import numpy as np
-
-        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, dtype="<u4").tobytes()
-
-    def _splits(self, text: str) -> bool:
-        return SETTLED.fullmatch(text) is not None and not (self.added and self.added.search(text))
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -52,11 +56,25 @@ class TextEncoder:
                 group, chars = [], 0
         yield from self._group(group)
 
+    def _part(self, part: str) -> bytes:
+        letters = part.encode("utf-8").decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(letters)]
+        return pack(f"<{len(ids)}I", *ids)
+
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [SPLIT.findall(t) if self._splits(t) else None for t in texts]
+        split = [None if NOT_LATIN.search(t) or any(a in t for a in self.added) else SPLIT.findall(t) for t in texts]
         if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        new = list({p for parts in split if parts for p in parts}.difference(self.parts))
-        self.parts.update(zip(new, self._library(new)))
+            self.parts, self.older = {}, self.parts
+        for part in set().union(*(parts for parts in split if parts)).difference(self.parts):
+            self.parts[part] = self.older.get(part) or self._part(part)
         for text, parts in zip(texts, split):
-            yield b"".join(map(self.parts.__getitem__, parts)) if parts is not None else next(self._library([text]))
+            if parts is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                yield b"".join(map(self.parts.__getitem__, parts))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python process, which later tasks find with its parts."""
+    return TextEncoder(vocabulary)
