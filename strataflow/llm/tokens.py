@@ -21,7 +21,7 @@ import numpy as np
 LETTER, NUMBER, SPACE = "a-zA-ZªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
 SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NOT_LATIN = re.compile("[^\x00-ɏ‐-‧‰-⁞€]")  # general punctuation counts as Latin
-REMEMBERED = 120_000  # parts in each of two generations; only speed depends on it
+REMEMBERED = 400_000  # parts in each of two generations; only speed depends on it
 GROUP_CHARS = 200_000  # texts are split in groups of about this size
 
 
