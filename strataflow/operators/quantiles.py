@@ -22,6 +22,7 @@ def weighted_quantiles(spark: SparkSession, rows: DataFrame, key: str, value: st
     """(key, q, value) for each key and probability: the smallest value whose rows with
     value <= it carry at least q of the key's weight (within ``tolerance``).
 
+    Raises RuntimeError if a search doesn't end within ``max_passes``.
     ``rows`` should be persisted or written by the caller; each pass reads it once.
     """
     totals = {r[0]: (float(r[1]), float(r[2]), float(r[3]))
@@ -63,7 +64,10 @@ def weighted_quantiles(spark: SparkSession, rows: DataFrame, key: str, value: st
             else:
                 s["below"] += chosen["__before"]
                 s["lo"], s["hi"] = chosen["__min"], chosen["__max"]
-    out = [(k, float(q), s["answer"] if s["answer"] is not None else s["hi"]) for (k, q), s in state.items()]
+    unfinished = [f"{k}, {q}: between {s['lo']} and {s['hi']}" for (k, q), s in state.items() if s["answer"] is None]
+    if unfinished:
+        raise RuntimeError(f"no quantile within {tolerance} after {max_passes} passes for {'; '.join(unfinished)}")
+    out = [(k, float(q), s["answer"]) for (k, q), s in state.items()]
     return spark.createDataFrame(out, T.StructType([
         T.StructField(key, rows.schema[key].dataType), T.StructField("q", T.DoubleType()),
         T.StructField("value", T.DoubleType())]))

@@ -76,13 +76,19 @@ def pooled_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_enrollment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted people with at least one month of each final coverage source, per year, with SE."""
+    """Weighted people with at least one month of each final coverage source, per year, with SE.
+
+    Every year has all ten sources; one that nobody holds has total and SE 0.
+    """
     clean = clean_table(spark, data_dir)
     held = F.array(*[F.struct(F.lit(s).alias("Source"), (months_enrolled(s) >= 1).alias("held"))
                      for s in layout.FINAL_SOURCES])
     rows = clean.select("meps_year", "VARSTR", "VARPSU", "PERWTYYF", F.inline(held))
     d = year_design(rows)
-    return d.total(d.weight_col, F.col("held"), group="Source")
+    est = d.total(d.weight_col, F.col("held"), group="Source")
+    every = clean.select("meps_year").distinct().select(
+        "meps_year", F.explode(F.array(*map(F.lit, layout.FINAL_SOURCES))).alias("Source"))
+    return every.join(est, ["meps_year", "Source"], "left").fillna(0.0, subset=["total", "se"])
 
 
 def mean_spending_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +99,19 @@ def mean_spending_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.select("meps_year", "in_cohort", F.col("ratio").alias("mean"), "se")
 
 
+def mean_spending_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted mean yearly spending of exchange-cohort members by payer, with SEs.
+
+    Rows without a known amount for a payer are outside that payer's domain. Other
+    payers exist, so the means don't add up to mean total spending.
+    """
+    clean = clean_table(spark, data_dir)
+    paid = F.array(*[F.struct(F.lit(p).alias("payer"), F.col(f"TOT{p}YY").alias("paid")) for p in ("PRV", "MCR", "MCD", "SLF")])
+    d = year_design(clean.select("meps_year", "VARSTR", "VARPSU", "PERWTYYF", in_cohort().alias("member"), F.inline(paid)))
+    est = d.ratio(d.weight_col * F.col("paid"), d.weight_col, F.col("member") & F.col("paid").isNotNull(), group="payer")
+    return est.select("meps_year", "payer", F.col("ratio").alias("mean"), "se")
+
+
 def chronic_condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted share of exchange-cohort adults with each diagnosed condition, per year."""
     clean = clean_table(spark, data_dir)

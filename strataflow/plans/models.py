@@ -3,7 +3,7 @@ raked weights, all over the clean person-year table."""
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from strataflow.operators.logistic import weighted_logistic
 from strataflow.operators.quantiles import weighted_quantiles
 from strataflow.operators.raking import rake
 from strataflow.operators.replicate import bootstrap_proportion, jackknife_proportion
-from strataflow.plans.panel import clean_table, describe_column, in_cohort, merged_labels, write_table, year_design
+from strataflow.plans.panel import clean_table, describe_column, in_cohort, merged_labels, table_path, write_table, year_design
 
 
 def _race_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,9 @@ MODEL_TERMS = (["intercept"] + [f"RACETHX_{c}" for c in range(2, 6)] + ["SEX_2"]
 def exchange_enrollment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted logistic model of being in the exchange cohort, per year.
 
+    A year whose categories separate members from others has no finite coefficients;
+    they are NULL.
+
     Rows with a non-NULL cohort flag, positive weight and a known non-negative age;
     indicators for race/ethnicity 2-5, sex 2, region 2-4 and poverty category 2-5,
     and age as a number.
@@ -69,36 +72,25 @@ def exchange_enrollment_model(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce(c, F.lit(False)).cast("double").alias(n) for n, c in ind.items()],
         F.col("AGEYYX").cast("double").alias("AGEYYX"))
     rows = write_table(spark, rows, "enrollment_model_rows")
-    coefs = weighted_logistic(spark, rows, "meps_year", "y", "w", MODEL_TERMS)
-    out = [(year, term, value) for year, terms in coefs.items() for term, value in terms.items()]
+    coefs = weighted_logistic(spark, rows, "meps_year", "y", "w", MODEL_TERMS, keep_unsolved=True)
+    out = [(year, term, None if math.isnan(value) else value) for year, terms in coefs.items() for term, value in terms.items()]
     schema = T.StructType([T.StructField("meps_year", T.StringType()), T.StructField("term", T.StringType()),
                            T.StructField("coef", T.DoubleType())])
     return spark.createDataFrame(out, schema)
 
 
-RAKING_MARGINS = ["SEX", "REGIONYY", "AGE_GRP_3"]
-
-
-def raking_targets(rows: DataFrame, margins: list[str]) -> DataFrame:
-    """Margin targets derived from the data: for each year and category, the average
-    over the years read of that category's weighted total (a standard population)."""
-    n_years = rows.select("meps_year").distinct().count()
-    per_margin = []
-    for m in margins:
-        tot = rows.groupBy("meps_year", F.col(m).cast("string").alias("category")).agg(F.sum("PERWTYYF").alias("t"))
-        avg = tot.groupBy("category").agg((F.sum("t") / n_years).alias("target"))
-        years = rows.select("meps_year").distinct()
-        per_margin.append(years.crossJoin(avg).select("meps_year", F.lit(m).alias("margin"), "category", "target"))
-    return reduce(lambda a, b: a.unionByName(b), per_margin)
+RAKING_MARGINS = ["AGE_GRP_3", "SEX", "RACETHX", "REGIONYY"]
 
 
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person weights raked so each year's weighted totals by sex, region and three age
-    bands match a common standard population (the five-year average totals)."""
+    """Person weights raked to each year's external population totals by age band, sex,
+    race/ethnicity and region. People outside these categories, such as those who left
+    the survey's scope, have a NULL raked weight."""
     clean = clean_table(spark, data_dir)
-    rows = clean.select("meps_year", "DUPERSID", "PERWTYYF", "SEX", "REGIONYY",
+    rows = clean.select("meps_year", "DUPERSID", "PERWTYYF", "SEX", "RACETHX", "REGIONYY",
                         age_band_3(F.col("AGEYYX")).alias("AGE_GRP_3"))
     rows = write_table(spark, rows, "raking_rows")
-    raked, _ = rake(rows, "meps_year", "PERWTYYF", RAKING_MARGINS, raking_targets(rows, RAKING_MARGINS))
-    return raked.select("meps_year", "DUPERSID", "PERWTYYF", "SEX", "REGIONYY", "AGE_GRP_3", "raked_weight")
-
+    controls = spark.read.parquet(table_path(data_dir, "population_controls")).distinct()
+    targets = controls.select("meps_year", "margin", "category", F.col("population").alias("target"))
+    raked, _ = rake(rows, "meps_year", "PERWTYYF", RAKING_MARGINS, targets)
+    return raked.select("meps_year", "DUPERSID", "PERWTYYF", *RAKING_MARGINS, "raked_weight")

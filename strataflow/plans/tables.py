@@ -212,11 +212,15 @@ def write_pooled(df: DataFrame, path: str) -> None:
 
 
 def pooled_person_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stacked, harmonized, linked and described 2018-2022 table, written by year."""
-    path = new_run_dir(spark, "pooled_person_table")
+    """The stacked, harmonized, linked and described 2018-2022 table, written by year.
+
+    Its pooled weight is the annual weight over the number of years asked for.
+    """
+    path, years = new_run_dir(spark, "pooled_person_table"), layout.DEFAULT_YEARS
     # Reading each year checks its required columns before anything is written.
-    write_pooled(pooled_rows(spark, data_dir, layout.DEFAULT_YEARS), path)
-    return read_pooled(spark, path).select(*POOLED_VIEW)
+    rows = pooled_rows(spark, data_dir, years).withColumn("POOLWTYYF", pooled_weight_col("PERWTYYF", len(years)))
+    write_pooled(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*POOLED_VIEW)
 
 
 def add_year(spark: SparkSession, data_dir: str, path: str, year: str) -> None:

@@ -1,16 +1,14 @@
 """Typed reads of the yearly person files, the linkage file and the codebook.
 
-A yearly file may store codes as int32 or as integral doubles (one release stores
-every code as double). Reads declare the schema instead of inferring it: a column
-declared int and stored as an integer is read as int; one stored as a floating
-type is read as double and cast back after an integrality check that fails the
-job on a fractional value. The check runs inside the scan's projection, so it
-costs no extra pass, and only the columns a job uses are read and checked.
+A yearly file may store codes as int32, int64 or integral doubles. Columns are read
+as stored and cast to their declared type in the scan's projection. A value that
+isn't a whole number within the range of int fails the job. That check costs no
+extra pass, and only the columns a job uses are read and checked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,24 +26,17 @@ def file_columns(spark: SparkSession, path: str) -> list[str]:
     return file_schema(spark, path).names
 
 
-def checked_int(c: Column, name: str) -> Column:
-    """Cast a stored double to int, failing on a fractional or NaN value (ANSI casts
-    already fail on overflow). NULL stays NULL."""
-    ok = c.isNull() | (c == F.floor(c))
-    return F.when(ok, c.cast("int")).otherwise(
-        F.raise_error(F.lit(f"column {name}: value is not an int"))
-    ).alias(name)
-
-
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def _checked_int_sql(name: str) -> str:
-    """SQL text of :func:`checked_int` for one stored column."""
+    """SQL text that casts one stored column to int and fails the job on a value that
+    isn't a whole number of that range. NULL stays NULL."""
     q = _ident(name)
     msg = f"column {name}: value is not an int".replace("\\", "\\\\").replace("'", "\\'")
-    return f"CASE WHEN {q} IS NULL OR {q} = floor({q}) THEN CAST({q} AS INT) ELSE raise_error('{msg}') END"
+    return (f"CASE WHEN {q} IS NULL OR ({q} = floor({q}) AND {q} BETWEEN -2147483648 AND 2147483647) "
+            f"THEN CAST({q} AS INT) ELSE raise_error('{msg}') END")
 
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType)
@@ -53,28 +44,26 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType)
 
 def _typed_read(spark: SparkSession, path: str, declared: dict[str, T.DataType],
                 names: dict[str, str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Read a Parquet file with a declared schema built from the stored one.
-
-    A column declared int that is stored as an integer is read as int directly; one
-    stored as a wider or floating type is read as double and checked. Doubles are
-    read as double (integers widen on read). ``names`` maps each output column to
-    the stored column it comes from (default: every declared column, same name);
-    ``extra`` adds SQL expressions to the same projection. The projection is given
-    as SQL text in one call, which keeps building a wide read cheap.
+    """Read a Parquet file and give its columns their declared types.
+
+    Columns are read as they are stored (int32, int64, floating or decimal) and cast
+    in the scan's projection; a cast to int that could lose something is checked.
+    ``names`` maps each output column to the stored column it comes from (default:
+    every declared column, same name); ``extra`` adds SQL expressions to the same
+    projection. The projection is given as SQL text in one call, which keeps building
+    a wide read cheap.
     """
     stored = {f.name: f.dataType for f in file_schema(spark, path)}
-    fields, needs_check = [], set()
-    for name, t in declared.items():
-        if isinstance(t, T.IntegerType) and not isinstance(stored[name], _INTEGRAL):
-            fields.append(T.StructField(name, T.DoubleType()))
-            needs_check.add(name)
-        else:
-            fields.append(T.StructField(name, t))
-    raw = spark.read.schema(T.StructType(fields)).parquet(path)
-    names = names if names is not None else {n: n for n in declared}
+    raw = spark.read.schema(T.StructType([T.StructField(n, stored[n]) for n in declared])).parquet(path)
     exprs = []
-    for out, src in names.items():
-        value = _checked_int_sql(src) if src in needs_check else _ident(src)
+    for out, src in (names if names is not None else {n: n for n in declared}).items():
+        kind = declared[src]
+        if stored[src] == kind:
+            value = _ident(src)
+        elif isinstance(kind, T.IntegerType) and not isinstance(stored[src], _INTEGRAL):
+            value = _checked_int_sql(src)
+        else:
+            value = f"CAST({_ident(src)} AS {kind.simpleString()})"
         exprs.append(f"{value} AS {_ident(out)}")
     return raw.selectExpr(*exprs, *extra)
 
