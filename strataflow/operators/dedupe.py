@@ -1,11 +1,11 @@
 """Person-year deduplication.
 
-Exact repeated rows count once; a key (year, person) that still carries several
-different rows is set aside as a conflict. The plan is three aggregates over the
-same exchange: distinct rows (grouped on one struct of all columns and combined
-map-side, so a key repeated millions of times collapses before the shuffle), distinct rows per key, and a semi-join that
-keeps the keys with exactly one distinct row. No row set is ever collected into a
-task or the driver.
+Exact repeated rows count once; a key (year, person) that carries several different
+rows is set aside as a conflict. Each key's smallest and largest row, taken as one
+struct of all columns, are equal exactly when all its rows are. So one aggregation,
+combined map-side, finds the clean rows with a single shuffle of the wide table, and a
+key repeated millions of times collapses before it. A NULL key part is a value like
+any other: no row is lost between the clean rows and the conflicts.
 """
 
 from __future__ import annotations
@@ -15,27 +15,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strataflow.operators.joins import bounded_broadcast
+
 
 @dataclass(frozen=True)
 class Deduped:
-    """Result of :func:`dedupe_keys`: ``clean`` holds one row per clean key,
-    ``conflicts`` the distinct rows of keys that carry several different rows."""
+    """Result of :func:`dedupe_keys`: ``keyed`` holds one row per key as the struct
+    ``row`` and whether all rows of the key are the same (``agreed``)."""
+
+    source: DataFrame
+    keyed: DataFrame
+    keys: list[str]
+
+    @property
+    def clean(self) -> DataFrame:
+        """One row per key whose rows are all identical."""
+        return self.keyed.where("agreed").select("row.*")
+
+    @property
+    def conflict_keys(self) -> DataFrame:
+        return self.keyed.where("NOT agreed").select(*[F.col(f"row.{k}").alias(k) for k in self.keys])
 
-    clean: DataFrame
-    conflicts: DataFrame
-    conflict_keys: DataFrame
+    @property
+    def conflicts(self) -> DataFrame:
+        """The distinct rows of keys that carry several different rows."""
+        wanted = bounded_broadcast(self.conflict_keys.select(F.struct(*self.keys).alias("conflict_key")))
+        rows = self.source.join(wanted, F.struct(*self.keys).eqNullSafe(F.col("conflict_key")), "left_semi")
+        return rows.selectExpr("struct(*) AS row").distinct().select("row.*")
 
 
 def dedupe_keys(df: DataFrame, keys: list[str]) -> Deduped:
     """One row per key whose rows are all identical; keys with differing rows set aside."""
-    # Grouping on one struct of all columns is the same distinct as grouping on
-    # every column, and compiles to far smaller generated code for wide rows.
-    distinct_rows = df.selectExpr("struct(*) AS __row").dropDuplicates().select("__row.*")
-    per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    clean_keys = per_key.where(F.col("__rows") == 1).select(*keys)
-    conflict_keys = per_key.where(F.col("__rows") > 1).select(*keys)
-    return Deduped(
-        clean=distinct_rows.join(clean_keys, keys, "left_semi"),
-        conflicts=distinct_rows.join(conflict_keys, keys, "left_semi"),
-        conflict_keys=conflict_keys,
-    )
+    rows = df.select(*[F.col(k).alias(f"key_{i}") for i, k in enumerate(keys)], F.struct("*").alias("row"))
+    ends = rows.groupBy(*[f"key_{i}" for i in range(len(keys))]).agg(F.min("row").alias("row"), F.max("row").alias("last"))
+    return Deduped(df, ends.select("row", F.col("row").eqNullSafe(F.col("last")).alias("agreed")), keys)

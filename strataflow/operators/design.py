@@ -26,6 +26,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataflow.operators.written import write_table
+
 H, J, W = "__h", "__j", "__w"
 
 
@@ -90,19 +92,18 @@ class SurveyDesign:
         )
 
     # ------------------------------------------------------------------ cells
-    def _cells(self, keys: list[tuple[str, Column]], y: Column, x: Column | None, where: Column) -> DataFrame:
-        """Sum y (and x) per (by, keys, stratum, psu) over rows where ``where`` is true;
-        ``keys`` are (output name, expression) pairs."""
-        return self._cells_and_psus(keys, y, x, where)[0]
-
     def _cells_and_psus(self, keys: list[tuple[str, Column]], y: Column, x: Column | None,
                         where: Column) -> tuple[DataFrame, DataFrame]:
         """Domain cells and the PSU list of the full design from one pass over the rows.
 
+        Cells sum y (and x) per (by, keys, stratum, psu); ``keys`` are (output name,
+        expression) pairs.
+
         Rows are aggregated once to (by, in-domain flag, keys, stratum, psu); rows
         outside the domain keep NULL keys and only mark their PSU as present. The
         cells are the in-domain part; the PSUs (by, __h, __j) are the distinct PSUs
-        of all of them. Both come from the same exchange.
+        of all of them. The aggregate is written out, so that no later step of an
+        estimate, and there are several, reads the rows again.
         """
         r = self.rows()
         d = F.coalesce(where, F.lit(False)).alias("__in")
@@ -112,6 +113,7 @@ class SurveyDesign:
             aggs.append(F.sum(F.when(F.col("__in"), x)).alias("__x"))
         tagged = r.select("*", d)
         all_cells = tagged.groupBy(*self.by, "__in", *key_cols, H, J).agg(*aggs)
+        all_cells = write_table(self.data.sparkSession, all_cells, "psu_cells")
         out_keys = [F.col(f"__k{i}").alias(name) for i, (name, _) in enumerate(keys)]
         sums = ["__y", "__x"] if x is not None else ["__y"]
         cells = all_cells.where(F.col("__in")).select(*self.by, *out_keys, H, J, *sums)

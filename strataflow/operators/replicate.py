@@ -33,9 +33,9 @@ def _join_ns(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inn
 
 def _cells(design: SurveyDesign, group: str | Column, domain: Column, gname: str):
     g = F.col(group) if isinstance(group, str) else group
-    y = design._cells([(gname, g)], design.weight_col, None, domain)
+    y, psus = design._cells_and_psus([(gname, g)], design.weight_col, None, domain)
     x = y.groupBy(*design.by, H, J).agg(F.sum("__y").alias("__x"))
-    return y, x
+    return y, x, psus
 
 
 def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Column,
@@ -49,8 +49,8 @@ def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     """
     b = list(design.by)
     gname = name or (group if isinstance(group, str) else "group")
-    y_cells, x_cells = _cells(design, group, domain, gname)
-    strata = design._strata()  # (by, h, __n)
+    y_cells, x_cells, psus = _cells(design, group, domain, gname)
+    strata = design._strata(psus)  # (by, h, __n)
     n = F.col("__n")
     big = strata.where(n >= 2).select(*b, H, "__n", (n / (n - 1)).alias("__f"), ((n - 1) / n).alias("__c"))
     X = x_cells.groupBy(*b).agg(F.sum("__x").alias("__Xall"))
@@ -113,18 +113,19 @@ def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     return est.select(*b, gname, F.col("__p").alias("pct"), F.sqrt(var).alias("jk_se"))
 
 
-def bootstrap_multipliers(design: SurveyDesign, replicates: int, seed: int) -> DataFrame:
+def bootstrap_multipliers(design: SurveyDesign, replicates: int, seed: int, psus: DataFrame | None = None) -> DataFrame:
     """Per replicate and PSU, the weight multiplier of the rescaling bootstrap.
 
     In each stratum with n_h >= 2 PSUs, n_h - 1 PSUs are drawn with replacement
     (by a hash of seed, design key, stratum, replicate and draw, so reruns agree);
     a PSU drawn k times gets k * n_h / (n_h - 1). One-PSU strata keep multiplier 1.
-    Returns (by, __r, __h, __j, __m) for PSUs with a nonzero multiplier.
+    Returns (by, __r, __h, __j, __m) for PSUs with a nonzero multiplier. ``psus`` saves
+    listing the design's PSUs again.
     """
     b = list(design.by)
-    psus = design._psus()
+    psus = psus if psus is not None else design._psus()
     idx = psus.withColumn("__i", F.dense_rank().over(Window.partitionBy(*b, H).orderBy(J)))
-    strata = design._strata()
+    strata = design._strata(psus)
     reps = F.sequence(F.lit(1), F.lit(replicates))
     big = strata.where(F.col("__n") >= 2)
     draws = (big.select(*b, H, "__n", F.explode(reps).alias("__r"))
@@ -145,8 +146,8 @@ def bootstrap_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     PSU resamples: (by, group, pct, boot_se, n_replicates)."""
     b = list(design.by)
     gname = name or (group if isinstance(group, str) else "group")
-    y_cells, x_cells = _cells(design, group, domain, gname)
-    mult = bootstrap_multipliers(design, replicates, seed)
+    y_cells, x_cells, psus = _cells(design, group, domain, gname)
+    mult = bootstrap_multipliers(design, replicates, seed, psus)
     xr = x_cells.join(mult, b + [H, J]).groupBy(*b, "__r").agg(F.sum(F.col("__x") * F.col("__m")).alias("__Xr"))
     xr = xr.where(F.col("__Xr") > 0)
     yr = y_cells.join(mult, b + [H, J]).groupBy(*b, gname, "__r").agg(F.sum(F.col("__y") * F.col("__m")).alias("__Yr"))

@@ -4,6 +4,8 @@ joins, the clean person-year table and the pooled person table analysts reuse.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,6 +172,7 @@ def dedupe_person_years(spark: SparkSession, data_dir: str) -> DataFrame:
     kept column) under a fresh run folder, and returns the clean table's main columns.
     """
     result = clean_person_years(load_years(spark, data_dir))
+    result = replace(result, keyed=write_table(spark, result.keyed, "keyed_person_years"))
     run = new_run_dir(spark, "dedupe_person_years")
     result.conflicts.write.mode("errorifexists").parquet(f"{run}/quarantine")
     result.clean.write.mode("errorifexists").partitionBy("meps_year").parquet(f"{run}/clean")

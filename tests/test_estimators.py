@@ -200,6 +200,15 @@ def test_dedupe_repeats_conflicts_and_hot_key(spark):
     assert sorted(tuple(x) for x in r.conflicts.collect()) == [("2018", "B", 1, 2.0), ("2018", "B", 2, 2.0)]
 
 
+def test_dedupe_keeps_rows_without_a_key(spark):
+    # made-up rows: one person without an id in 2018, two different ones in 2019
+    rows = [("2018", None, 1, None), ("2018", None, 1, None), ("2019", None, None, 1.0), ("2019", None, 1, None), (None, "A", 1, 1.0)]
+    r = dedupe_keys(spark.createDataFrame(rows, "meps_year string, DUPERSID string, a int, b double"), ["meps_year", "DUPERSID"])
+    assert {tuple(x) for x in r.clean.collect()} == {("2018", None, 1, None), (None, "A", 1, 1.0)}
+    assert {tuple(x) for x in r.conflicts.collect()} == {("2019", None, None, 1.0), ("2019", None, 1, None)}
+    assert [tuple(x) for x in r.conflict_keys.collect()] == [("2019", None)]
+
+
 def exact_quantile(xs, ws, q):
     order = np.argsort(xs)
     xs, ws = np.asarray(xs)[order], np.asarray(ws)[order]
