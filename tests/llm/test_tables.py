@@ -75,6 +75,21 @@ def test_near_duplicates(docs, rows, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_large_groups_of_near_copies(spark):
+    """Made-up texts: two groups of 150, each text with two words of its own."""
+    rng = random.Random(8)
+    rows = []
+    for group in range(2):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        for i in range(150):
+            words = list(base)
+            for place in rng.sample(range(200), 2):
+                words[place] = f"own{i}"
+            rows.append((2 * i + group, " ".join(words)))
+    members = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.class_id) for r in members.collect()} == {(i, i % 2) for i, _ in rows}
+
+
 def test_repeated_passages(spark, docs, rows, empty):
     found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     seen = set()
