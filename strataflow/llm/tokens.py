@@ -1,10 +1,11 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library.
 
-The vocabulary is a byte-level BPE, which first splits a text by a fixed pattern
-and then merges inside each part alone. So each distinct part is encoded by the
-library's model once and remembered; texts are put together from these parts. Texts
-that hold an added token or letters of scripts other than Latin go through the library
-whole, since its pattern may class them by another Unicode version.
+The vocabulary is a byte-level BPE, which first splits a text into words, numbers, signs
+and white space and then merges inside each part alone. So the library's model encodes
+each distinct part once, and texts are put together from the remembered ids, which numpy
+finds by the parts' 64-bit hashes for many texts at a time. Texts that hold an added token
+or letters of scripts other than Latin go through the library whole, since it may class
+them by another Unicode version.
 """
 
 from __future__ import annotations
@@ -13,16 +14,22 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 
-# The split pattern of the byte-level vocabulary, for the characters in LATIN.
-LETTER, NUMBER, SPACE = "a-zA-ZªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
-SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+from strataflow.llm.hashing import Substrings
+
+LATIN = "".join(map(chr, range(0x250)))
 NOT_LATIN = re.compile("[^\x00-ɏ‐-‧‰-⁞€]")  # general punctuation counts as Latin
-REMEMBERED = 400_000  # parts in each of two generations; only speed depends on it
-GROUP_CHARS = 200_000  # texts are split in groups of about this size
+SPACE, LETTER, NUMBER, SIGN, END = range(5)
+KINDS = np.full(1 << 16, SIGN, dtype=np.uint8)
+for kind, members in ((SPACE, r"\t-\r \x85\xa0"), (LETTER, "a-zA-ZªµºÀ-ÖØ-öø-ɏ"), (NUMBER, "0-9²³¹¼-¾")):
+    KINDS[[ord(c) for c in re.findall(f"[{members}]", LATIN)]] = kind
+END_MARK = "\uffff"  # follows each text of a group; texts that hold it aren't Latin
+KINDS[ord(END_MARK)] = END
+ROW_BITS = 21  # remembers up to two million parts, in 50 MB; only speed depends on it
+REMEMBERED = 16_000_000  # ids of parts
+GROUP_CHARS = 1_000_000  # texts are encoded in groups of about this size
 
 
 def byte_letters() -> dict[int, int]:
@@ -33,6 +40,31 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+def part_starts(chars: np.ndarray) -> np.ndarray:
+    """Where the parts of texts begin; each text ends with END_MARK, a part of its own.
+
+    A part is a run of letters, numbers or signs with the blank before it, or a run of
+    white space. White space before a word leaves its last character to the word if
+    that is a blank, or else to a part of its own. The English endings 's 't 'm 'd 're 've
+    'll are parts, unless a blank or another sign comes before the apostrophe.
+    """
+    kind = KINDS[chars]
+    new = np.ones(len(chars), dtype=bool)
+    new[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == END)
+    last = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & (kind[1:] != END))
+    new[last] = True
+    new[last + 1] = chars[last] != ord(" ")
+
+    quote = np.flatnonzero((chars == ord("'")) & new)
+    quote = quote[kind[quote + 1] == LETTER]
+    after, then = chars[quote + 1], chars[quote + 2]
+    short = quote[np.isin(after, [ord(c) for c in "stmd"])]
+    long = quote[np.logical_or.reduce([(after == ord(a)) & (then == ord(b)) for a, b in ("re", "ve", "ll")])]
+    new[short + 1], new[long + 1] = False, False
+    new[short + 2], new[long + 3] = True, True
+    return np.flatnonzero(new)
+
+
 class TextEncoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,8 +74,13 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Each row of ``known`` has a part's hash, where its ids begin in ``ids`` and how
+        many there are. The hash decides the row, and a later part may take it over."""
+        self.known = np.zeros((1 << ROW_BITS, 3), dtype=np.uint64)
+        self.ids = np.zeros(0, dtype="<u4")
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -56,22 +93,51 @@ class TextEncoder:
                 group, chars = [], 0
         yield from self._group(group)
 
-    def _part(self, part: str) -> bytes:
-        letters = part.encode("utf-8").decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.model.tokenize(letters)]
-        return pack(f"<{len(ids)}I", *ids)
-
     def _group(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if NOT_LATIN.search(t) or any(a in t for a in self.added) else SPLIT.findall(t) for t in texts]
-        if len(self.parts) > REMEMBERED:
-            self.parts, self.older = {}, self.parts
-        for part in set().union(*(parts for parts in split if parts)).difference(self.parts):
-            self.parts[part] = self.older.get(part) or self._part(part)
-        for text, parts in zip(texts, split):
-            if parts is None:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-            else:
-                yield b"".join(map(self.parts.__getitem__, parts))
+        whole = [bool(NOT_LATIN.search(t)) or any(a in t for a in self.added) for t in texts]
+        known = self._latin([t for t, w in zip(texts, whole) if not w])
+        for text, w in zip(texts, whole):
+            yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes() if w else next(known)
+
+    def _latin(self, texts: list[str]) -> Iterator[bytes]:
+        if not texts:
+            return
+        joined = END_MARK.join([*texts, ""])
+        chars = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
+        starts = part_starts(chars)
+        first, count = self._find(joined, starts, Substrings(chars).hashes(starts, np.append(starts[1:], len(chars))))
+        ends = np.cumsum(count)
+        ids = self.ids[np.repeat(first - ends + count, count) + np.arange(ends[-1])]
+        start = 0
+        for end in ends[chars[starts] == ord(END_MARK)]:
+            yield ids[start:end].tobytes()
+            start = end
+
+    def _find(self, text: str, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each part begin in ``ids`` and how many there are; new parts are encoded."""
+        if len(self.ids) > REMEMBERED:
+            self._forget()
+        row = (hashes >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+        found = self.known[row]
+        first, count = found[:, 1].astype(np.int64), found[:, 2].astype(np.int64)
+        new = np.flatnonzero(found[:, 0] != hashes)
+        if len(new):
+            _, one, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            one = new[one]
+            ends = np.append(starts[1:], len(text))
+            parts = [self._part(text[a:b]) for a, b in zip(starts[one], ends[one])]
+            n = np.array([len(p) for p in parts], dtype=np.int64)
+            begin = len(self.ids) + np.cumsum(n) - n
+            first[new], count[new] = begin[which], n[which]
+            self.ids = np.concatenate([self.ids, np.array([i for p in parts for i in p], dtype="<u4")])
+            rows, last = np.unique(row[one], return_index=True)
+            self.known[rows] = np.column_stack([hashes[one], begin.astype(np.uint64), n.astype(np.uint64)])[last]
+        return first, count
+
+    def _part(self, part: str) -> list[int]:
+        if part == END_MARK:
+            return []
+        return [t.id for t in self.model.tokenize(part.encode("utf-8").decode("latin-1").translate(self.letters))]
 
 
 @lru_cache(maxsize=1)
