@@ -29,7 +29,7 @@ END_MARK = "\uffff"  # follows each text of a group; texts that hold it aren't L
 KINDS[ord(END_MARK)] = END
 ROW_BITS = 21  # remembers up to two million parts, in 50 MB; only speed depends on it
 REMEMBERED = 16_000_000  # ids of parts
-GROUP_CHARS = 1_000_000  # texts are encoded in groups of about this size
+GROUP_CHARS = 500_000  # texts are encoded in groups of about this size
 
 
 def byte_letters() -> dict[int, int]:
