@@ -58,8 +58,7 @@ def exposure_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange (PRX) rows of the exposure table."""
-    long = reshape.exposure_long(load_years(spark, data_dir), IDS)
-    return long.where(F.col("Source") == "PRX")
+    return reshape.exposure_long(load_years(spark, data_dir), IDS, ["PRX"])
 
 
 def rename_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def check_records(records: DataFrame, fields: list[Field], *, skip: tuple[str, .
 
     One trailing carriage return is removed; blank records are skipped. A record
     shorter than the layout's end, or with a non-blank numeric field that is not a
-    decimal number (or an int field with a non-zero fraction), gets a reason. The
+    decimal number (or an int field with a non-zero fraction or out of an int's
+    range), gets a reason. The
     fields are the trimmed slices, blank as NULL, numeric fields cast.
     """
     end = max(f.start + f.width - 1 for f in fields)
@@ -101,11 +102,15 @@ def check_records(records: DataFrame, fields: list[Field], *, skip: tuple[str, .
         pattern = INTEGRAL if f.kind == "int" else DECIMAL
         return f"NOT ({_slice(f)} = '' OR {_slice(f)} RLIKE {_text(pattern)})"
 
+    # Shorter int fields can't leave the range of an int.
+    wide = [f for f in numeric if f.kind == "int" and f.width > 9]
+    beyond = " ".join(f"WHEN {_slice(f)} <> '' AND try_cast(try_cast({_slice(f)} AS DOUBLE) AS INT) IS NULL "
+                      f"THEN {_text('out of range: ' + f.name)}" for f in wide)
     first_bad = f"array_position(array({', '.join(bad(f) for f in numeric)}), true)" if numeric else "0"
     names = f"array({', '.join(_text(f.name) for f in numeric)})"
     flagged = base.selectExpr(*[_ident(k) for k in keys], "__r", f"{first_bad} AS __bad")
     reason = (f"CASE WHEN length(__r) < {end} THEN 'truncated' "
-              f"WHEN __bad > 0 THEN concat('not a number: ', element_at({names}, CAST(__bad AS INT))) END AS reason")
+              f"WHEN __bad > 0 THEN concat('not a number: ', element_at({names}, CAST(__bad AS INT))) {beyond} END AS reason")
     values = []
     for f in keep:
         v = f"nullif({_slice(f)}, '')"

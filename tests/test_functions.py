@@ -73,6 +73,14 @@ def test_pivot_gives_twelve_rows_per_person_year(spark):
     assert out.select("DUPERSID", "Month").distinct().count() == 60 * 12
 
 
+def test_fixed_width_int_out_of_range(spark):
+    df = spark.createDataFrame([("f", 1, " 2147483647"), ("f", 2, " 2147483648"), ("f", 3, "-2147483648"), ("f", 4, " " * 11)],
+                               "file_name string, line_no long, record string")
+    parsed = parse_fixed_width(df, [Field("N", 1, 11, "int")])
+    assert sorted(r.N for r in parsed.rows.collect()) == [-2147483648, 2147483647]
+    assert [(r.line_no, r.reason) for r in parsed.bad.collect()] == [(2, "out of range: N")]
+
+
 def test_fixed_width_parsing(spark):
     fields = [Field("ID", 1, 4, "string"), Field("N", 5, 3, "int"), Field("X", 8, 6, "double"),
               Field("FILLER", 14, 2, "string")]
