@@ -6,7 +6,11 @@ longest prefixes side by side, as in a prefix trie, and near neighbours are cand
 Matching starts with whole labels and then shortens the prefix, step by step, until
 pairs at the similarity threshold share one in some tree with the target recall. A
 shorter prefix is only followed between texts that aren't in one class yet, so a
-large group of near copies costs a few candidates per text and never all pairs.
+large group of near copies mostly costs a few candidates per text.
+
+Neighbours don't cover a crowd: more texts with one prefix than a text has neighbours.
+Where a crowd still has several classes at the end, all its texts of different classes
+are compared, block by block, and only links that join classes are returned.
 
 Every candidate pair is verified on the exact n-gram sets. Texts with equal sets are
 copies; one of them stands for all.
@@ -32,7 +36,7 @@ SEED = 29
 STEP = 2048  # n-grams hashed at a time
 NEIGHBOURS = 8  # texts before it in a tree's order that a text is paired with
 HOT_TEXTS = 10_000  # at most this many texts can hold a hot share of the rows
-BLOCK_TEXTS = 500  # texts of a class that are compared with as many others at a time
+BLOCK_TEXTS = 500  # texts of a class or crowd that are compared with as many others at a time
 SURE_MISS = 5  # standard errors below the threshold from which an estimate rules a pair out
 
 
@@ -81,10 +85,15 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInPandas(sketch, "id long, content binary, sketch binary")
 
 
+def _labels(texts: DataFrame) -> DataFrame:
+    """(tree, label, id) of every text in every tree."""
+    trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> struct(t AS tree, substring(sketch, 1 + t * {4 * DEPTH}, {4 * DEPTH}) AS label))"))
+    return texts.where("sketch IS NOT NULL").select("id", trees.alias("t")).select("t.tree", "t.label", "id")
+
+
 def _neighbours(texts: DataFrame, shortest: int) -> DataFrame:
     """Candidates (a, b, depth): near neighbours in a tree that share ``depth`` values, ``shortest`` at least."""
-    trees = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> struct(t AS tree, substring(sketch, 1 + t * {4 * DEPTH}, {4 * DEPTH}) AS label))"))
-    rows = texts.where("sketch IS NOT NULL").select("id", trees.alias("t")).select("t.tree", "t.label", "id")
+    rows = _labels(texts)
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -147,6 +156,82 @@ def _verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int, thresho
     return write_table(spark, exact.where(F.col("similarity") >= threshold), "similar_pairs")
 
 
+def _similar(ngrams: pd.Series, threshold: float) -> np.ndarray:
+    """Which of the n-gram sets reach the threshold with which others (a square matrix)."""
+    parts = [np.frombuffer(x, np.uint64) for x in ngrams]
+    size = np.array([len(p) for p in parts], dtype=np.float32)
+    doc = np.repeat(np.arange(len(parts)), size.astype(int))
+    _, place, uses = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    shared = uses > 1
+    column = (np.cumsum(shared) - 1)[place]
+    doc, column = doc[shared[place]], column[shared[place]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    both = np.zeros((len(parts), len(parts)), dtype=np.float32)
+    for start in range(0, int(shared.sum()), STEP):
+        a, b = np.searchsorted(column, [start, start + STEP])
+        has = np.zeros((len(parts), STEP), dtype=np.float32)
+        has[doc[a:b], column[a:b] - start] = 1
+        both += has @ has.T
+    similar = both / (size[:, None] + size - both) >= np.float32(threshold)
+    np.fill_diagonal(similar, False)
+    return similar
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links of a symmetric matrix that connect all that it connects, without a cycle."""
+    links, new = [], np.ones(len(linked), dtype=bool)
+    for root in range(len(linked)):
+        reached = [root] if new[root] else []
+        new[root] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(linked[at] & new).tolist()
+            new[found] = False
+            links += [(at, other) for other in found]
+            reached += found
+    return links
+
+
+def _crowd_links(docs: DataFrame, texts: DataFrame, classes: DataFrame, shortest: int, n: int, threshold: float) -> DataFrame:
+    """Links (a, b) that join classes within crowds: more texts with one prefix than neighbours cover.
+
+    Texts of a crowd's largest class are only compared with the others, as they are in
+    one class already. A task compares two blocks of texts.
+    """
+    spark = docs.sparkSession
+    prefixes = _labels(texts).select(F.xxhash64("tree", F.substring("label", 1, 4 * shortest)).alias("crowd"), "id")
+    crowds = prefixes.groupBy("crowd").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > NEIGHBOURS + 1).select("crowd")
+    crowds = prefixes.join(bounded_broadcast(write_table(spark, crowds, "crowded_prefixes")), "crowd")
+    crowds = crowds.join(classes, "id", "left").select("crowd", "id", F.coalesce("component", "id").alias("class_id"))
+    crowds = write_table(spark, crowds, "crowd_texts")
+
+    sizes = crowds.groupBy("crowd", "class_id").agg(F.count(F.lit(1)).alias("texts")).groupBy("crowd").agg(
+        F.sum("texts").alias("texts"), F.max(F.struct("texts", "class_id")).alias("main"), F.count(F.lit(1)).alias("classes"))
+    apart = F.when(F.col("texts") > BLOCK_TEXTS, F.col("main.texts")).otherwise(0)  # a small crowd is one block
+    sizes = sizes.where(F.col("classes") > 1).select("crowd", F.col("main.class_id").alias("main"), F.ceil(apart / BLOCK_TEXTS).cast("int").alias("main_blocks"),
+                                                     F.ceil((F.col("texts") - apart) / BLOCK_TEXTS).cast("int").alias("blocks"))
+    in_main = (F.col("main_blocks") > 0) & (F.col("class_id") == F.col("main"))
+    block = F.when(in_main, F.pmod(F.xxhash64("id"), F.greatest("main_blocks", F.lit(1)))).otherwise(F.col("main_blocks") + F.pmod(F.xxhash64("id"), "blocks"))
+    others = F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0), F.col("main_blocks") + F.col("blocks") - 1)
+    mixed = crowds.join(bounded_broadcast(write_table(spark, sizes, "crowd_sizes")), "crowd")
+    mixed = write_table(spark, mixed.select("crowd", "id", "class_id", block.cast("int").alias("block"), others.alias("others")), "mixed_crowds")
+
+    sets = docs.join(bounded_broadcast(mixed.select("id").distinct()), "id", "left_semi").select("id", _ngrams(n)("text").alias("ngrams")).dropDuplicates(["id"])
+    pairs = mixed.withColumn("other", F.explode("others")).join(sets, "id").select(
+        "crowd", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "class_id", "ngrams")
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        ids, class_id = group["id"].to_numpy(), group["class_id"].to_numpy()
+        if (class_id == class_id[0]).all():
+            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+        links = spanning_links(_similar(group["ngrams"], threshold) & (class_id[:, None] != class_id))
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+
+    return write_table(spark, pairs.groupBy("crowd", "i", "j").applyInPandas(link, "a long, b long").distinct(), "crowd_links")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.99999, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Classes of texts that links of at least ``threshold`` Jaccard similarity connect.
@@ -164,18 +249,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     copies = sketches.groupBy("content").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies"))
     copies = write_table(spark, copies, "distinct_texts")
     texts = copies.select("id", "sketch")
-    candidates = write_table(spark, _neighbours(texts, shortest_prefix(threshold, recall)), "candidate_pairs")
+    shortest = shortest_prefix(threshold, recall)
+    candidates = write_table(spark, _neighbours(texts, shortest), "candidate_pairs")
 
     links, classes = None, None
-    for depth in range(DEPTH, shortest_prefix(threshold, recall) - 1, -1):
+    for depth in range(DEPTH, shortest - 1, -1):
         pairs = candidates.where(F.col("depth") == depth)
         if classes is not None:
             a, b = (classes.select(F.col("id").alias(c), F.col("component").alias(f"class_{c}")) for c in "ab")
             apart = F.coalesce(F.col("class_a"), F.col("a")) != F.coalesce(F.col("class_b"), F.col("b"))
             pairs = pairs.join(a, "a", "left").join(b, "b", "left").where(apart)
-        found = _verify(rows, texts, pairs, n, threshold)
+        found = _verify(rows, texts, pairs, n, threshold).select("a", "b")
         links = found if links is None else links.unionByName(found)
         classes = write_table(spark, connected_components(links), "near_classes")
+    links = links.unionByName(_crowd_links(rows, texts, classes, shortest, n, threshold))
+    classes = write_table(spark, connected_components(links), "near_classes")
 
     # A text with a hot share of the rows would fill one task of the join below; only so many texts can have one.
     hot_size = max(2, -(-sketches.count() // HOT_TEXTS))
@@ -211,23 +299,7 @@ def count_links(docs: DataFrame, members: DataFrame, n: int = 5, threshold: floa
         "class_id", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "ngrams")
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(x, np.uint64) for x in group["ngrams"]]
-        size = np.array([len(p) for p in parts], dtype=np.float32)
-        doc = np.repeat(np.arange(len(parts)), size.astype(int))
-        _, place, uses = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        shared = uses > 1
-        column = (np.cumsum(shared) - 1)[place]
-        doc, column = doc[shared[place]], column[shared[place]]
-        order = np.argsort(column, kind="stable")
-        doc, column = doc[order], column[order]
-        both = np.zeros((len(parts), len(parts)), dtype=np.float32)
-        for start in range(0, int(shared.sum()), STEP):
-            a, b = np.searchsorted(column, [start, start + STEP])
-            has = np.zeros((len(parts), STEP), dtype=np.float32)
-            has[doc[a:b], column[a:b] - start] = 1
-            both += has @ has.T
-        similar = both / (size[:, None] + size - both) >= np.float32(threshold)
-        np.fill_diagonal(similar, False)
+        similar = _similar(group["ngrams"], threshold)
         if group["i"].iat[0] != group["j"].iat[0]:
             block = group["block"].to_numpy()
             similar &= block[:, None] != block

@@ -90,6 +90,22 @@ def test_large_groups_of_near_copies(spark):
     assert {(r.doc_id, r.class_id) for r in members.collect()} == {(i, i % 2) for i, _ in rows}
 
 
+def test_large_group_whose_copies_only_resemble_the_original(spark):
+    """Made-up texts: an original and 1,500 copies, each with four scattered words of its own."""
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 1501):
+        words = list(base)
+        for k in range(4):
+            words[rng.randrange(10 + 45 * k, 45 + 45 * k)] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = jaccard_join.count_links(docs, jaccard_join.near_duplicates(docs)).collect()
+    assert {r.class_id for r in found} == {0}
+    assert {r.doc_id: r.n_links for r in found}[0] == 1500
+
+
 def test_repeated_passages(spark, docs, rows, empty):
     found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     seen = set()
