@@ -3,8 +3,10 @@
 Every source has a target, in words. Its documents fall into blocks by a hash of
 their ids, which is a random permutation that any run repeats. A source gives whole
 passes over its blocks, then as many blocks of one more pass as the target asks for.
-The last block is divided the same way into ever smaller ones, and a few single
-documents fill the gap that is left.
+The last block is divided the same way into ever smaller ones, down to a document that
+is longer than the words still missing. The pass goes on behind it with the documents
+that fit, and the longest that fits fills a gap of less than two such documents. That
+halves the gap each time, until no document left is short enough.
 
 The drawn blocks go to output shards of equal size. A tree halves the shards again
 and again; at each node the blocks of every source are divided by a multivariate
@@ -21,14 +23,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strataflow.operators.joins import bounded_broadcast
 from strataflow.plans.panel import write_table
 
 BLOCK_BITS = 8  # a pass over a source has 256 blocks, a block 256 smaller ones, and so on
 HASH_BITS = 32
-FILL_ROUNDS = 8  # single documents that may fill the last gap of a source
+RANGE = "range_source string, low long, high long, longest double"  # documents of a source by hash, up to a length
 
 
 def word_count(text: Column) -> Column:
@@ -64,8 +65,8 @@ def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 @dataclass(frozen=True)
 class Mixture:
-    """``blocks``: per source and block the shards of its copies; ``fills``: ids of the
-    documents that fill gaps; ``sizes``: (id, source, size) of the documents."""
+    """``blocks``: per source and block the shards of its copies; ``fills``: (source, hash)
+    of the documents that fill gaps; ``sizes``: (id, source, size) of the documents."""
 
     sizes: DataFrame
     blocks: DataFrame
@@ -78,8 +79,8 @@ class Mixture:
         rows = rows.withColumn("hash", _hash(F.col("id"), self.seed)).withColumn("block", _block(F.col("hash"), 1))
         b = bounded_broadcast(self.blocks).alias("b")
         rows = rows.alias("r").join(b, F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("r.block") == F.col("b.block")))
-        rows = rows.join(F.broadcast(self.fills), F.col("r.id") == F.col("fill_id"), "left")
-        copies = F.col("passes") + ((F.col("hash") < F.col("below")) | F.col("fill_id").isNotNull()).cast("int")
+        rows = rows.join(bounded_broadcast(self.fills), F.col("r.source").eqNullSafe(F.col("fill_source")) & (F.col("r.hash") == F.col("fill_hash")), "left")
+        copies = F.col("passes") + ((F.col("hash") < F.col("below")) | F.col("fill_hash").isNotNull()).cast("int")
         return rows.select("r.*", "source_size", "target", F.slice("copies", F.lit(1), copies).alias("shards")).drop("hash", "block")
 
     def draw(self, docs: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
@@ -99,6 +100,48 @@ def _block(hashed: Column, level: int) -> Column:
     return F.shiftright(hashed, HASH_BITS - BLOCK_BITS * level)
 
 
+def _descend(units: DataFrame, place: dict[str | None, int], gap: list[float]) -> list[int]:
+    """Fill the gap of each source with its units in order of their hash, up to the first
+    that doesn't fit. Returns the hashes where that ends, and lowers ``gap``."""
+    spark, n_blocks, below = units.sparkSession, 1 << BLOCK_BITS, [0] * len(place)
+    for level in range(HASH_BITS // BLOCK_BITS):
+        edge = spark.createDataFrame([(s, below[i] >> (HASH_BITS - BLOCK_BITS * level)) for s, i in place.items()], "edge_source string, edge long")
+        inside = units.join(F.broadcast(edge), F.col("source").eqNullSafe(F.col("edge_source")) & (_block(F.col("hash"), level) == F.col("edge")))
+        cell = np.zeros((len(place), n_blocks), dtype=np.int64)
+        for r in inside.groupBy("source", (_block(F.col("hash"), level + 1) % n_blocks).alias("block")).agg(F.sum("size").alias("size")).collect():
+            cell[place[r.source], r.block] = r.size
+        for i in range(len(place)):
+            whole = int(np.searchsorted(np.cumsum(cell[i]), gap[i], side="right")) if gap[i] > 0 else 0
+            gap[i] -= int(cell[i][:whole].sum())
+            below[i] += whole << (HASH_BITS - BLOCK_BITS * (level + 1))
+    return below
+
+
+def _within(units: DataFrame, ranges: list[tuple], how: str) -> DataFrame:
+    """The units that are in one of the ranges (``left_semi``) or in none (``left_anti``)."""
+    r = F.broadcast(units.sparkSession.createDataFrame(ranges, RANGE))
+    return units.join(r, F.col("source").eqNullSafe(F.col("range_source")) & (F.col("hash") >= F.col("low")) & (F.col("hash") < F.col("high"))
+                      & (F.col("size") <= F.col("longest")), how)
+
+
+def _fill(units: DataFrame, place: dict[str | None, int], gap: list[float], below: list[int]) -> list[tuple]:
+    """Ranges of units behind ``below`` that fill the gaps, until no unit left fits."""
+    passed, ranges = [(s, 0, below[i], float("inf")) for s, i in place.items()], []
+    while True:
+        fits = _within(units.where("size > 0"), [(s, 0, 1 << HASH_BITS, float(gap[i])) for s, i in place.items()], "left_semi")
+        left = _within(fits, passed + ranges, "left_anti")
+        longest = {r.source: r.best for r in left.groupBy("source").agg(F.max(F.struct("size", "hash")).alias("best")).collect()}
+        if not longest:
+            return ranges
+        wide = {s for s, best in longest.items() if 2 * best.size <= gap[place[s]]}
+        rest = [gap[i] if s in wide else 0.0 for s, i in place.items()]
+        ends = _descend(left, place, rest) if wide else []
+        for s, best in longest.items():
+            i = place[s]
+            ranges.append((s, below[i], ends[i], float(gap[i])) if s in wide else (s, best.hash, best.hash + 1, float(best.size)))
+            gap[i] = rest[i] if s in wide else gap[i] - best.size
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float, limit: int = 2, shards: int = 64, seed: int = 17,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> Mixture:
     """Plan a mix of ``share`` times all words, by ``weights`` that repeat over the sources.
@@ -109,45 +152,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float, limit
     spark = docs.sparkSession
     sizes = write_table(spark, docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(source_col).cast("string").alias("source"),
                                            word_count(F.col(text_col)).alias("size")), "document_sizes")
-    hashed = sizes.withColumn("hash", _hash(F.col("id"), seed))
-    first = hashed.groupBy("source", _block(F.col("hash"), 1).alias("block")).agg(F.sum("size").alias("size")).collect()
-    sources = sorted({r.source for r in first}, key=lambda s: (s is None, s or ""))
+    units = sizes.groupBy("source", _hash(F.col("id"), seed).alias("hash")).agg(F.sum("size").alias("size"))
+    units = write_table(spark, units, "hash_sizes")
+    size_of = {r.source: r.size for r in units.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    sources = sorted(size_of, key=lambda s: (s is None, s or ""))
     place = {s: i for i, s in enumerate(sources)}
     k, n_blocks = len(sources), 1 << BLOCK_BITS
-    sums = np.zeros((k, n_blocks), dtype=np.int64)
-    for r in first:
-        sums[place[r.source], r.block] = r.size
-    totals = sums.sum(axis=1)
+    totals = np.array([size_of[s] for s in sources], dtype=np.int64)
     targets = source_targets(totals.tolist(), [weights[i % len(weights)] for i in range(k)], share, limit)
     passes = [min(limit, int(t // n)) if n else 0 for t, n in zip(targets, totals)]
     gap = [t - p * n if p < limit else 0.0 for t, p, n in zip(targets, passes, totals)]
 
     # below[i]: documents of source i whose hash is lower are in its last, partial pass.
-    below, cell = [0] * k, sums
-    for level in range(1, HASH_BITS // BLOCK_BITS + 1):
-        for i in range(k):
-            whole = int(np.searchsorted(np.cumsum(cell[i]), gap[i], side="right")) if gap[i] > 0 else 0
-            gap[i] -= int(cell[i][:whole].sum())
-            below[i] += whole << (HASH_BITS - BLOCK_BITS * level)
-        if level == HASH_BITS // BLOCK_BITS or not k:
-            break
-        edge = spark.createDataFrame([(s, below[i] >> (HASH_BITS - BLOCK_BITS * level)) for s, i in place.items()], "edge_source string, edge long")
-        inside = hashed.join(bounded_broadcast(edge), F.col("source").eqNullSafe(F.col("edge_source")) & (_block(F.col("hash"), level) == F.col("edge")))
-        cell = np.zeros((k, n_blocks), dtype=np.int64)
-        for r in inside.groupBy("source", (_block(F.col("hash"), level + 1) % n_blocks).alias("block")).agg(F.sum("size").alias("size")).collect():
-            cell[place[r.source], r.block] = r.size
-
-    fills: list[int] = []
-    for _ in range(FILL_ROUNDS if k else 0):
-        room = spark.createDataFrame([(s, float(gap[i]), below[i]) for s, i in place.items()], "room_source string, room double, below long")
-        fits = hashed.join(bounded_broadcast(room), F.col("source").eqNullSafe(F.col("room_source")) & (F.col("hash") >= F.col("below"))
-                           & (F.col("size") <= F.col("room")) & (F.col("size") > 0))
-        found = fits.where(F.col("id").isNotNull() & ~F.col("id").isin(fills)).groupBy("source").agg(F.max(F.struct("size", "id")).alias("best")).collect()
-        for r in found:
-            fills.append(r.best.id)
-            gap[place[r.source]] -= r.best.size
-        if not found:
-            break
+    below = _descend(units, place, gap) if k else []
+    ranges = _fill(units, place, gap, below) if k else []
+    fills = _within(units, ranges, "left_semi").select(F.col("source").alias("fill_source"), F.col("hash").alias("fill_hash"))
+    fills = write_table(spark, fills, "gap_fills")
 
     last = [min(n_blocks - 1, b >> (HASH_BITS - BLOCK_BITS)) for b in below]  # block where the partial pass ends
     drawn = np.array([p * n_blocks + e + 1 for p, e in zip(passes, last)], dtype=np.int64)
@@ -158,7 +178,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], share: float, limit
         for s, i in place.items():
             shard = rng.permutation(np.repeat(np.arange(shards), quotas[:, i]))  # of each drawn block
             for b in range(n_blocks):
-                copies = [int(shard[p * n_blocks + b]) for p in range(passes[i])] + [int(shard[passes[i] * n_blocks + min(b, last[i])])]
+                copies = [int(shard[p * n_blocks + b]) for p in range(passes[i])] + [int(shard[passes[i] * n_blocks + b % (last[i] + 1)])]
                 rows.append((s, b, int(totals[i]), float(targets[i]), passes[i], below[i], copies))
     blocks = spark.createDataFrame(rows, "source string, block long, source_size long, target double, passes int, below long, copies array<int>")
-    return Mixture(sizes, blocks, spark.createDataFrame([(i,) for i in sorted(set(fills))], T.StructType([T.StructField("fill_id", T.LongType())])), seed)
+    return Mixture(sizes, blocks, fills, seed)

@@ -192,6 +192,16 @@ def test_mixture(docs, rows, empty):
     assert none.draw(empty).count() == 0
 
 
+def test_mixture_with_one_very_long_document(spark):
+    """Made-up texts: in each of four sources, 400 of 30 words and one that is longer than the target."""
+    rows = [(1000 * s + i, "word " * (30 if i else 10_000), f"s{s}") for s in range(4) for i in range(401)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1,), share=0.4)
+    taken = {}
+    for r in mix.place(mix.sizes).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.size * len(r.shards)
+    assert all(8800 - 30 < words <= 8800 for words in taken.values())
+
+
 def test_source_targets_and_quotas():
     assert mixing.source_targets([100, 100, 10], [3, 1, 2], 1.5, 2) == [200, 95, 20]
     quotas = mixing.split_quotas(np.array([10, 0, 7]), 5, np.random.default_rng(1))
