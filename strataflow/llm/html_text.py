@@ -2,8 +2,8 @@
 
 Each paragraph has points for its length and its commas, less the share of its text
 that is links, and passes them on to its ancestors, less and less the further up.
-The element with most points is the article's container. It is kept with those
-siblings that also have text of weight. Elements that are known not to be text of
+The element with most points is the article's container. It is kept with the text
+beside it that isn't mostly links, however short. Elements that are known not to be text of
 the article, such as menus, adverts, forms or comments, neither score nor stay.
 """
 
@@ -144,10 +144,14 @@ def main_text(html: str | None) -> str:
     best = up or best
     kept = [(best, last[best])]
     if tags[best] not in KEPT_TAGS:
-        i = parents[best] + 1
-        while i <= last[parents[best]]:
+        up = parents[best]
+        beside = chars[up] > 2 * linked[up]  # text directly in the parent, also in inline elements there
+        if beside:
+            kept.append((up, up))
+        i = up + 1
+        while i <= last[up]:
             weight = sum(chars[i: last[i] + 1]) - 2 * sum(linked[i: last[i] + 1])
-            if i != best and not clutter[i] and (points[i] >= 0.2 * points[best] or weight >= 25 and tags[i] not in CONTAINERS):
+            if i != best and not clutter[i] and (points[i] >= 0.2 * points[best] or weight > 0 or weight == 0 and beside and tags[i] in INLINE):
                 kept.append((i, last[i]))
             i = last[i] + 1
     menus = [(i, last[i]) for i in range(n) if tags[i] in ("ul", "ol") and tags[i + 1: last[i] + 1].count("a") > 2

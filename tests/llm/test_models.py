@@ -22,6 +22,15 @@ def test_main_text():
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
 
 
+def test_short_text_beside_the_longest_section():
+    """A made-up page without <article> or <main>, with sections of uneven length."""
+    long = "".join(f"<p>Paragraph {i} of the long section, which has some commas, and words.</p>" for i in range(10))
+    page = (f"<body><div><h2>Short title</h2>An <b>opening</b> line.<section>{long}</section><blockquote>Brief.</blockquote>"
+            "<section><p>The last section.</p></section><div><a href='/x'>More pages</a></div><div class='share'>Share this</div></div></body>")
+    text = main_text(page)
+    assert text.startswith("Short title An opening line. Paragraph 0") and text.endswith("and words. Brief. The last section.")
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>"), (1, "<p>x</p>"), (2, None)], "page_id long, html string")
     assert sorted((r.page_id, r.text) for r in extract_text(pages).collect()) == [(1, "x"), (1, "x"), (2, "")]
