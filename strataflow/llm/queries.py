@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataflow.llm import exact_dedup, html_text, jaccard_join, mixing, packing, quality, suffix_dedup, token_files, topk_search, toxicity
+from strataflow.llm import (exact_dedup, html_text, jaccard_join, merkle, mixing, packing, periodic_runs, pieces, quality, suffix_dedup, token_files,
+                            topk_search, toxicity)
 from strataflow.llm.samples import hash_fold
 
 
@@ -91,3 +92,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     cut = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents to pieces and decode them again: number of ids, and digests of the ids and the texts."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = table(spark, data_dir, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(pieces.decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For each text, how many runs of repeated words it has, the one with the most periods
+    (of equal ones the first, then the shortest period), and digests of all runs and of
+    the text without repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"), lines.alias("lines"), "collapsed")
+    return found.select("doc_id", "n_runs", "most.start", "most.length", "most.period", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def manifest_report(docs: DataFrame) -> DataFrame:
+    """The manifest of documents by language, and whether each one's ``received_text`` still
+    belongs to it."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    same = F.col("received_text").eqNullSafe(F.col("text"))
+    rows = docs.select("doc_id", "lang", merkle.record_digest(*fields, F.col("text")).alias("leaf"),
+                       F.when(~same, merkle.record_digest(*fields, F.col("received_text"))).alias("changed"))
+    proofs = merkle.add_proofs(rows, "leaf", "lang", ["doc_id"]).withColumn("received", F.coalesce("changed", "leaf"))
+    return merkle.verify(proofs, "received").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root", "verified")
