@@ -31,6 +31,11 @@ from strataflow.operators.written import write_table
 H, J, W = "__h", "__j", "__w"
 
 
+def at_least_zero(variance: Column) -> Column:
+    """The variance without what rounding took below zero; NULL stays NULL."""
+    return F.when(variance < 0, 0.0).otherwise(variance)
+
+
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -120,12 +125,19 @@ class SurveyDesign:
         psus = all_cells.select(*self.by, H, J).distinct()
         return cells, psus
 
+    def cells(self, keys: list[tuple[str, Column]], value: Column, domain: Column) -> tuple[DataFrame, DataFrame]:
+        """Sums of ``value`` over the domain's rows per key and PSU (by, keys, __h, __j, __y), and
+        the PSUs per stratum of the full design, for errors of estimates that are built from
+        several sums: see :func:`linearized_total`."""
+        cells, psus = self._cells_and_psus(keys, value, None, domain)
+        return cells, self._strata(psus)
+
     # ------------------------------------------------------------------ estimators
     def proportion(self, group: str | Column, domain: Column, name: str | None = None) -> DataFrame:
         """Share of each group within the domain: (by, group, pct, pct_se).
 
         One row per design and group with a domain row; a NULL group is a group.
-        pct is NULL when the domain weight is 0.
+        Both are NULL when the domain weight is 0.
         """
         g = _as_col(group)
         gname = name or (group if isinstance(group, str) else "group")
@@ -264,7 +276,7 @@ def linearized_ratio(y_cells: DataFrame, x_cells: DataFrame, den_keys: list[str]
         F.col("__Q1") - 2 * R * F.col("__Q2") + R * R * F.col("__XLxx")
         - 2 * c * (F.col("__Qy") - R * F.col("__XLx")) + F.col("__nlonely") * c * c
     )
-    var = F.greatest(F.lit(0.0), F.try_divide(nonlonely + lonely, F.col("__X") ** 2))
+    var = at_least_zero(F.try_divide(nonlonely + lonely, F.col("__X") ** 2))
     return est.select(*est_keys, "__Y", "__X", "__R", var.alias("__var"))
 
 
@@ -291,4 +303,4 @@ def linearized_total(y_cells: DataFrame, est_keys: list[str], strata: DataFrame,
     num = _join(num, consts, design_keys)
     c = F.col("__Y") / F.col("__npsu")
     var = F.col("__P1") + F.col("__Q1") - 2 * c * F.col("__Qy") + F.col("__nlonely") * c * c
-    return num.select(*est_keys, "__Y", F.greatest(F.lit(0.0), var).alias("__var"))
+    return num.select(*est_keys, "__Y", at_least_zero(var).alias("__var"))

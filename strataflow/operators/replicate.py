@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataflow.operators.design import H, J, SurveyDesign
+from strataflow.operators.design import H, J, SurveyDesign, at_least_zero
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -45,7 +45,8 @@ def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     For PSU j of a stratum h with n_h >= 2 PSUs, the replicate zeroes PSU j and
     scales the other PSUs of h by n_h/(n_h-1); its share pct_hj is skipped when its
     domain weight is 0. jk_se = sqrt(sum_h (n_h-1)/n_h * sum_j (pct_hj - pct)^2);
-    one-PSU strata add nothing. Returns (by, group, pct, jk_se).
+    one-PSU strata add nothing. Returns (by, group, pct, jk_se), both NULL when the
+    domain weight is 0.
     """
     b = list(design.by)
     gname = name or (group if isinstance(group, str) else "group")
@@ -109,7 +110,7 @@ def jackknife_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     base = (F.col("__Yg") ** 2 * F.coalesce(F.col("__A"), F.lit(0.0))
             - 2 * F.col("__p") * F.col("__Yg") * F.coalesce(F.col("__B"), F.lit(0.0))
             + F.col("__p") ** 2 * F.coalesce(F.col("__M"), F.lit(0.0)))
-    var = F.greatest(F.lit(0.0), base + F.col("__corr"))
+    var = at_least_zero(base + F.col("__corr"))
     return est.select(*b, gname, F.col("__p").alias("pct"), F.sqrt(var).alias("jk_se"))
 
 
@@ -143,7 +144,8 @@ def bootstrap_multipliers(design: SurveyDesign, replicates: int, seed: int, psus
 def bootstrap_proportion(design: SurveyDesign, group: str | Column, domain: Column, replicates: int = 200,
                          seed: int = 20240101, name: str | None = None) -> DataFrame:
     """Share of each group in the domain with its bootstrap SE over ``replicates``
-    PSU resamples: (by, group, pct, boot_se, n_replicates)."""
+    PSU resamples: (by, group, pct, boot_se, n_replicates). Resamples without domain
+    weight don't count; pct and boot_se are NULL when none has any."""
     b = list(design.by)
     gname = name or (group if isinstance(group, str) else "group")
     y_cells, x_cells, psus = _cells(design, group, domain, gname)
@@ -156,8 +158,9 @@ def bootstrap_proportion(design: SurveyDesign, group: str | Column, domain: Colu
     nrep = xr.groupBy(*b).agg(F.count(F.lit(1)).alias("__R"))
     full = y_cells.groupBy(*b, gname).agg(F.sum("__y").alias("__Y"))
     full = _join(full, x_cells.groupBy(*b).agg(F.sum("__x").alias("__X")), b)
-    out = _join(_join_ns(full, s, b + [gname], "left").fillna(0.0, subset=["__S1", "__S2"]), nrep, b)
+    full = _join_ns(full, s, b + [gname], "left").fillna(0.0, subset=["__S1", "__S2"])
+    out = _join(full, nrep, b, "left").fillna(0, subset=["__R"])
     R = F.col("__R")
-    var = F.try_divide(F.col("__S2") - F.col("__S1") ** 2 / R, R - 1)
+    var = F.try_divide(F.col("__S2") - F.try_divide(F.col("__S1") ** 2, R), R - 1)
     return out.select(*b, gname, F.try_divide("__Y", "__X").alias("pct"),
-                      F.sqrt(F.greatest(F.lit(0.0), var)).alias("boot_se"), R.alias("n_replicates"))
+                      F.sqrt(at_least_zero(var)).alias("boot_se"), R.alias("n_replicates"))

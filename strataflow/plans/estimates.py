@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataflow import layout
-from strataflow.functions.coverage import cohort_flag, cohort_months, months_enrolled
+from strataflow.functions.coverage import cohort_flag, cohort_months, count_true, month_flag, months_enrolled
+from strataflow.operators.changes import share_changes
 from strataflow.operators.design import SurveyDesign
 from strataflow.operators.harmonize import pooled_weight
+from strataflow.operators.running import top_shares
 from strataflow.plans.panel import (
     clean_table,
     describe_column,
@@ -55,6 +57,12 @@ def total_member_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.total(d.weight_col * cohort_months(), in_cohort(), group="RACETHX_DSC")
 
 
+def _with_pooled_design(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Add the pooled stratum and PSU, one linkage row per person and panel; NULL without one."""
+    link = load_linkage(spark, data_dir).dropDuplicates(["DUPERSID", "PANEL"])
+    return rows.join(link, ["DUPERSID", "PANEL"], "left")
+
+
 def pooled_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race/ethnicity shares of the exchange cohort over 2018-2022 under the pooled design.
 
@@ -63,9 +71,7 @@ def pooled_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     The design is strata STRA9622, PSUs (STRA9622, PSU9622), weight PERWTYYF / 5.
     """
     years = layout.DEFAULT_YEARS
-    rows = _race_rows(spark, data_dir)
-    link = load_linkage(spark, data_dir).dropDuplicates(["DUPERSID", "PANEL"])
-    linked = rows.join(link, ["DUPERSID", "PANEL"], "left")
+    linked = _with_pooled_design(spark, data_dir, _race_rows(spark, data_dir))
     report = linked.where(F.col("STRA9622").isNull()).groupBy("meps_year").agg(
         F.count(F.lit(1)).alias("unlinked_person_years"))
     report.write.mode("errorifexists").parquet(new_run_dir(spark, "pooled_proportion_unlinked"))
@@ -75,6 +81,46 @@ def pooled_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.proportion("RACETHX_DSC", in_cohort())
 
 
+def enrollment_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each race/ethnicity share of the exchange cohort changed between any two years.
+
+    People stay in the survey for up to three years, so two years' shares aren't
+    independent. All years form one pooled design, as in :func:`pooled_proportion`,
+    under which the error of a change takes their covariance into account.
+    """
+    linked = _with_pooled_design(spark, data_dir, _race_rows(spark, data_dir)).where(F.col("STRA9622").isNotNull())
+    design = SurveyDesign(linked, strata="STRA9622", psu="PSU9622", weight="PERWTYYF")
+    return share_changes(design, "meps_year", layout.DEFAULT_YEARS, "RACETHX_DSC", in_cohort())
+
+
+def exchange_take_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and poverty category, exchange months as a share of the months that people
+    spent on the exchange or uninsured.
+
+    A month on the exchange counts as such whatever its any-coverage code says. Reserved
+    negative codes count as uninsured, as they do in the SLF flag.
+    """
+    rows = describe_column(clean_table(spark, data_dir), merged_labels(spark, data_dir), "POVCATYY", "POVCAT_DSC")
+    on_exchange = [F.coalesce(month_flag("PRX", m), F.lit(False)) for m in layout.MONTHS]
+    uninsured = [~x & F.coalesce(month_flag("SLF", m), F.lit(False)) for x, m in zip(on_exchange, layout.MONTHS)]
+    rows = rows.select("meps_year", "VARSTR", "VARPSU", "PERWTYYF", "POVCAT_DSC", count_true(on_exchange).alias("exchange"),
+                       count_true(uninsured).alias("uninsured"))
+    d = year_design(rows)
+    either = F.col("exchange") + F.col("uninsured")
+    est = d.ratio(d.weight_col * F.col("exchange"), d.weight_col * either, either > 0, group="POVCAT_DSC")
+    return est.select("meps_year", "POVCAT_DSC", F.col("num").alias("exchange_months"), (F.col("den") - F.col("num")).alias("uninsured_months"),
+                      F.col("ratio").alias("take_up"), F.col("se").alias("take_up_se"))
+
+
+def spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the share of the exchange cohort's health spending that falls to its highest
+    spenders, who make up 1, 5, 10 or 50 percent of it by weight."""
+    spent = F.col("TOTEXPYY").isNotNull() & (F.col("PERWTYYF") > 0)
+    rows = clean_table(spark, data_dir).where(in_cohort() & spent).select("meps_year", "TOTEXPYY", "PERWTYYF")
+    shares = top_shares(rows, "meps_year", "TOTEXPYY", "PERWTYYF", [1, 5, 10, 50])
+    return shares.withColumnRenamed("share", "spending_share")
+
+
 def source_enrollment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted people with at least one month of each final coverage source, per year, with SE.
 

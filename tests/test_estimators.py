@@ -131,6 +131,15 @@ def test_total_and_ratio_match_dense(case):
         assert rat[yr][1] == pytest.approx(se, rel=1e-7)
 
 
+def test_zero_weight_has_no_estimate(spark):
+    """Made-up cohorts whose members all have weight 0: neither an estimate nor an error."""
+    df = spark.createDataFrame([("2018", i, 1 + i % 2, i % 3, float(i > 5), "a", i < 5, 3.0) for i in range(12)], COLS)
+    d = SurveyDesign(df, "h", "j", "w", by=("yr",))
+    estimates = [d.proportion("g", F.col("d")), jackknife_proportion(d, "g", F.col("d")), bootstrap_proportion(d, "g", F.col("d"), replicates=5),
+                 d.ratio(d.weight_col * F.col("v"), d.weight_col, F.col("d"), group="g")]
+    assert [[tuple(r)[2:4] for r in e.collect()] for e in estimates] == [[(None, None)]] * 4
+
+
 def test_null_design_column_fails(spark):
     df = spark.createDataFrame([("2018", 1, None, 1, 1.0, "a", True, 0.0)],
                                "yr string, id long, h long, j long, w double, g string, d boolean, v double")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from strataflow.operators.design import SurveyDesign
+from strataflow import layout
+from strataflow.operators import design
 from strataflow.plans import tables
 from strataflow.plans.panel import clean_table, describe_column, in_cohort, merged_labels
 
@@ -11,20 +12,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_flagship_estimate_plan(spark, sf001):
+def test_flagship_reads_only_its_columns(spark, sf001, monkeypatch):
+    """The pass over the person rows, which ends in written PSU cells, and what follows it."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     clean = clean_table(spark, sf001)
     rows = describe_column(clean, merged_labels(spark, sf001), "RACETHX", "RACETHX_DSC")
-    est = SurveyDesign(rows, "VARSTR", "VARPSU", "PERWTYYF", by=("meps_year",)).proportion("RACETHX_DSC", in_cohort())
-    plan = _plan(est)
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "clean_person_years" in line]
-    assert scans
-    wanted = {"meps_year", "VARSTR", "VARPSU", "PERWTYYF", "RACETHX"} | {f"PRX{m}YY" for m in
-                                                                      ["JA", "FE", "MA", "AP", "MY", "JU", "JL", "AU", "SE", "OC", "NO", "DE"]}
-    for line in scans:
-        schema = line.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
-        cols = {c.split(":")[0] for c in schema.split(",")}
-        assert cols <= wanted, cols - wanted
+    plans, write = [], design.write_table
+    monkeypatch.setattr(design, "write_table", lambda session, df, job: plans.append(_plan(df)) or write(session, df, job))
+    est = design.SurveyDesign(rows, "VARSTR", "VARPSU", "PERWTYYF", by=("meps_year",)).proportion("RACETHX_DSC", in_cohort())
+    assert len(plans) == 1
+    assert not any("EvalPython" in p or "PythonUDF" in p for p in [*plans, _plan(est)])
+    assert "clean_person_years" not in _plan(est)
+    scans = [line for line in plans[0].splitlines() if "FileScan parquet" in line and "clean_person_years" in line]
+    wanted = {"meps_year", "VARSTR", "VARPSU", "PERWTYYF", "RACETHX"} | {f"PRX{m}YY" for m in layout.MONTHS}
+    assert len(scans) == 1
+    schema = scans[0].split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+    assert {c.split(":")[0] for c in schema.split(",")} <= wanted
 
 
 def test_column_selection_jobs(spark, sf001):
