@@ -2,15 +2,13 @@
 
 Harmonized person-year rows arrive as files in a landing folder and are read as
 a stream. Each micro-batch appends its rows to an append-only ``rows`` table and
-re-estimates the yearly shares from everything received so far, writing the
-estimate with its batch id. Because exact copies count once in the clean table,
-a replayed batch after a restart changes nothing; the query's checkpoint makes
-the restart resume from the first unprocessed file.
-
-The estimate needs every row of a year (a person id repeated with another row
-removes that person-year, and every PSU of the year counts), so each batch
-re-aggregates the accumulated rows to PSU cells; the cells, not the rows, feed
-the variance computation.
+estimates the shares of the years it brings anew. Other years keep their estimates.
+Because exact copies count once, a replayed batch after a restart changes nothing; the
+query's checkpoint makes the restart resume from the first unprocessed file.
+
+The estimate needs every row of a year: a person id repeated with another row
+removes that person-year, and every PSU of the year counts. So a batch reads all rows of
+its years again, and none of the others.
 """
 
 from __future__ import annotations
@@ -19,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strataflow.functions.coverage import cohort_flag
 from strataflow.operators.codebook import decode
 from strataflow.operators.dedupe import dedupe_keys
 from strataflow.operators.design import SurveyDesign
-from strataflow.functions.coverage import cohort_flag
+from strataflow.streaming.ingest import KEYS, received_rows
+from strataflow.streaming.year_table import YearTable, touched_years
 
-KEYS = ["meps_year", "DUPERSID"]
+SHARES_SCHEMA = T.StructType([T.StructField("meps_year", T.StringType()), T.StructField("RACETHX_DSC", T.StringType()),
+                              T.StructField("pct", T.DoubleType()), T.StructField("pct_se", T.DoubleType())])
 
 
 def shares_from_rows(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -35,14 +36,21 @@ def shares_from_rows(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return design.proportion("RACETHX_DSC", F.coalesce(cohort_flag(1), F.lit(False)))
 
 
+def current_shares(spark: SparkSession, table_dir: str) -> YearTable:
+    """The estimates that the stream keeps."""
+    return YearTable(spark, f"{table_dir}/estimates", SHARES_SCHEMA)
+
+
 def run_share_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, labels: DataFrame,
                      table_dir: str, checkpoint_dir: str) -> None:
     """Process every row file that has arrived (available-now trigger) and stop."""
     def process(batch: DataFrame, batch_id: int) -> None:
+        years = touched_years(batch)
+        if not years:
+            return
         batch.write.mode("append").partitionBy("meps_year").parquet(f"{table_dir}/rows")
-        rows = spark.read.schema(schema).parquet(f"{table_dir}/rows")
-        est = shares_from_rows(rows, labels).withColumn("batch_id", F.lit(batch_id))
-        est.write.mode("append").parquet(f"{table_dir}/estimates")
+        estimates = shares_from_rows(received_rows(spark, table_dir, schema, years), labels)
+        current_shares(spark, table_dir).replace(estimates, years, batch_id)
 
     stream = spark.readStream.schema(schema).parquet(landing_dir)
     query = (stream.writeStream.foreachBatch(process)
@@ -50,10 +58,3 @@ def run_share_stream(spark: SparkSession, landing_dir: str, schema: T.StructType
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-
-
-def latest_shares(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The estimate written by the most recent batch."""
-    est = spark.read.parquet(f"{table_dir}/estimates")
-    last = est.agg(F.max("batch_id")).collect()[0][0]
-    return est.where(F.col("batch_id") == last).drop("batch_id").dropDuplicates(["meps_year", "RACETHX_DSC"])
