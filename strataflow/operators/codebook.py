@@ -2,19 +2,26 @@
 
 A codebook is a dimension table (one row per year, variable and code). Labels are
 merged across years once -- the earliest year that labels a code wins -- and
-cleaned once per codebook row. The data side then gets them through broadcast
-hash joins on the code, after a size check of the merged codebook.
+cleaned once per codebook row. The data side then gets one column through a broadcast
+hash join on the code, or many at once by lookups, after a size check of the merged
+codebook.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.functions.labels import describe_label
 from strataflow.operators.joins import bounded_broadcast
 
 
+# Largest codebook, in entries, that is looked up without a join.
+LOOKUP_MAX_ROWS = 2_000
+
+
 def merge_codebook(codebook: DataFrame, years: list[str]) -> DataFrame:
     """One label and one clean description per (variable, code) over the years read."""
     merged = (
@@ -44,8 +51,19 @@ def decode(df: DataFrame, merged: DataFrame, variable: str, out: str, *, value_c
 
 
 def describe(df: DataFrame, merged: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Add one clean description column per (coded column, description column) pair."""
-    out = df
-    for variable, dsc in pairs:
-        out = decode(out, merged, variable, dsc, value_col="description")
-    return out
+    """Add one clean description column per (coded column, description column) pair.
+
+    The codebook is read once. Its entries become part of the projection, which needs no
+    join; a codebook with more than LOOKUP_MAX_ROWS entries is joined for each column.
+    """
+    entries = merged.where(F.col("variable").isin([v for v, _ in pairs]) & F.col("code").isNotNull())
+    entries = entries.select("variable", "code", "description").limit(LOOKUP_MAX_ROWS + 1).collect()
+    if len(entries) > LOOKUP_MAX_ROWS:
+        return reduce(lambda out, pair: decode(out, merged, *pair, value_col="description"), pairs, df)
+
+    def text(variable: str) -> Column:
+        known = [F.lit(x) for e in entries if e["variable"] == variable for x in (e["code"], e["description"])]
+        digits = F.col(variable).cast("string")
+        return F.coalesce(F.try_element_at(F.create_map(*known), F.col(variable)), digits) if known else digits
+
+    return df.withColumns({dsc: text(variable) for variable, dsc in pairs})

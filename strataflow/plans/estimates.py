@@ -138,7 +138,10 @@ def source_enrollment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_spending_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted mean yearly spending of exchange-cohort members and of everyone else."""
+    """Weighted mean yearly spending of exchange-cohort members and of everyone else.
+
+    The mean is over all people of a group; one whose spending is unknown adds nothing to it.
+    """
     clean = clean_table(spark, data_dir).withColumn("in_cohort", in_cohort())
     d = year_design(clean)
     est = d.ratio(d.weight_col * F.col("TOTEXPYY"), d.weight_col, F.lit(True), group="in_cohort")
@@ -170,7 +173,10 @@ def chronic_condition_prevalence(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def utilization_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted mean visits and spending by service for exchange-cohort members, per year."""
+    """Weighted mean visits and spending by service for exchange-cohort members, per year.
+
+    Means are over all members; one whose use or spending is unknown adds nothing to them.
+    """
     clean = clean_table(spark, data_dir).where(in_cohort())
     services = F.array(*[
         F.struct(F.lit(name).alias("service"), F.col(f"{use}YY").cast("double").alias("use"),

@@ -161,4 +161,4 @@ CODEBOOK_SCHEMA = T.StructType(
 
 def read_codebook(spark: SparkSession, path: str) -> DataFrame:
     """Value labels per year: meps_year, variable (harmonized name), code, label."""
-    return spark.read.schema(CODEBOOK_SCHEMA).parquet(path)
+    return _typed_read(spark, path, {f.name: f.dataType for f in CODEBOOK_SCHEMA})
