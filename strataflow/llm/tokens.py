@@ -2,8 +2,9 @@
 
 The vocabulary is a byte-level BPE, which first splits a text into words, numbers, signs
 and white space and then merges inside each part alone. So the library's model encodes
-each distinct part once, and texts are put together from the remembered ids, which numpy
-finds by the parts' 64-bit hashes for many texts at a time. Texts that hold an added token
+each distinct part once, and texts are put together from the remembered ids. Numpy finds
+these by the parts' 64-bit hashes for many texts at a time, and compares the characters
+before it uses them. Texts that hold an added token
 or letters of scripts other than Latin go through the library whole, since it may class
 them by another Unicode version.
 """
@@ -27,8 +28,8 @@ for kind, members in ((SPACE, r"\t-\r \x85\xa0"), (LETTER, "a-zA-ZªµºÀ-ÖØ-
     KINDS[[ord(c) for c in re.findall(f"[{members}]", LATIN)]] = kind
 END_MARK = "\uffff"  # follows each text of a group; texts that hold it aren't Latin
 KINDS[ord(END_MARK)] = END
-ROW_BITS = 21  # remembers up to two million parts, in 50 MB; only speed depends on it
-REMEMBERED = 16_000_000  # ids of parts
+ROW_BITS = 21  # remembers up to two million parts, in 80 MB; only speed depends on it
+REMEMBERED = 8_000_000  # ids of parts
 GROUP_CHARS = 500_000  # texts are encoded in groups of about this size
 
 
@@ -40,6 +41,15 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+def same_parts(a: np.ndarray, a_starts: np.ndarray, b: np.ndarray, b_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether the characters of ``a`` and ``b`` are the same in each pair of parts; no part is empty."""
+    if not len(lengths):
+        return np.zeros(0, dtype=bool)
+    before = np.cumsum(lengths) - lengths
+    place = np.arange(before[-1] + lengths[-1])
+    return np.logical_and.reduceat(a[np.repeat(a_starts - before, lengths) + place] == b[np.repeat(b_starts - before, lengths) + place], before)
+
+
 def part_starts(chars: np.ndarray) -> np.ndarray:
     """Where the parts of texts begin; each text ends with END_MARK, a part of its own.
 
@@ -77,10 +87,12 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Each row of ``known`` has a part's hash, where its ids begin in ``ids`` and how
-        many there are. The hash decides the row, and a later part may take it over."""
-        self.known = np.zeros((1 << ROW_BITS, 3), dtype=np.uint64)
+        """Each row of ``known`` has a part's hash, where its ids begin in ``ids``, how many
+        there are, where its characters begin in ``chars`` and how many these are. The
+        hash decides the row, and a later part may take it over."""
+        self.known = np.zeros((1 << ROW_BITS, 5), dtype=np.uint64)
         self.ids = np.zeros(0, dtype="<u4")
+        self.chars = np.zeros(0, dtype="<u2")  # parts of Latin texts need no more
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -105,7 +117,7 @@ class TextEncoder:
         joined = END_MARK.join([*texts, ""])
         chars = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
         starts = part_starts(chars)
-        first, count = self._find(joined, starts, Substrings(chars).hashes(starts, np.append(starts[1:], len(chars))))
+        first, count = self._find(joined, chars, starts, Substrings(chars).hashes(starts, np.append(starts[1:], len(chars))))
         ends = np.cumsum(count)
         ids = self.ids[np.repeat(first - ends + count, count) + np.arange(ends[-1])]
         start = 0
@@ -113,25 +125,36 @@ class TextEncoder:
             yield ids[start:end].tobytes()
             start = end
 
-    def _find(self, text: str, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _find(self, text: str, chars: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each part begin in ``ids`` and how many there are; new parts are encoded."""
         if len(self.ids) > REMEMBERED:
             self._forget()
+        chars = chars.astype("<u2")
+        lengths = np.diff(starts, append=len(chars))
         row = (hashes >> np.uint64(64 - ROW_BITS)).astype(np.int64)
         found = self.known[row]
-        first, count = found[:, 1].astype(np.int64), found[:, 2].astype(np.int64)
-        new = np.flatnonzero(found[:, 0] != hashes)
+        first, count, at = (found[:, k].astype(np.int64) for k in (1, 2, 3))
+        old = (found[:, 0] == hashes) & (found[:, 4] == lengths)
+        likely = np.flatnonzero(old)
+        old[likely] = same_parts(chars, starts[likely], self.chars, at[likely], lengths[likely])
+        new = np.flatnonzero(~old)
         if len(new):
             _, one, which = np.unique(hashes[new], return_index=True, return_inverse=True)
-            one = new[one]
-            ends = np.append(starts[1:], len(text))
-            parts = [self._part(text[a:b]) for a, b in zip(starts[one], ends[one])]
+            like = new[one][which]  # the first new part with the same hash, and most likely the same characters
+            alike = lengths[new] == lengths[like]
+            alike[alike] = same_parts(chars, starts[new[alike]], chars, starts[like[alike]], lengths[new[alike]])
+            one = np.concatenate([new[one], new[~alike]])
+            which[~alike] = np.arange(len(one) - np.count_nonzero(~alike), len(one))
+            parts = [self._part(text[a: a + n]) for a, n in zip(starts[one], lengths[one])]
             n = np.array([len(p) for p in parts], dtype=np.int64)
             begin = len(self.ids) + np.cumsum(n) - n
             first[new], count[new] = begin[which], n[which]
             self.ids = np.concatenate([self.ids, np.array([i for p in parts for i in p], dtype="<u4")])
+            size = lengths[one]
+            place = len(self.chars) + np.cumsum(size) - size
+            self.chars = np.concatenate([self.chars, chars[np.repeat(starts[one] - place, size) + np.arange(len(self.chars), place[-1] + size[-1])]])
             rows, last = np.unique(row[one], return_index=True)
-            self.known[rows] = np.column_stack([hashes[one], begin.astype(np.uint64), n.astype(np.uint64)])[last]
+            self.known[rows] = np.column_stack([hashes[one], *(x.astype(np.uint64) for x in (begin, n, place, size))])[last]
         return first, count
 
     def _part(self, part: str) -> list[int]:

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from strataflow.llm.tokens import text_encoder
+from strataflow.llm.tokens import TextEncoder, text_encoder
 
 # Made up for the test: signs on which the split into parts depends.
 SIGNS = [*"ab'stmdrevl  \n\t\r\x0b\x1c\x85\xa012²½,.!-éÀ€—_\x00", "'s", "'ll", "'re", " '", "中", "ǅ", "￿", "  ", "<|endoftext|>"]
@@ -17,3 +17,16 @@ def test_ids_equal_those_of_the_library():
     texts = ["", None, "'", "x'", "'s", "'r", " ", *("".join(rng.choices(SIGNS, k=rng.randrange(14))) for _ in range(20_000))]
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_parts_with_one_hash_keep_their_own_ids():
+    """Two made-up words of 2,048 letters whose 64-bit hashes are the same, together and one after the other."""
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    for groups in ([[one], [other]], [[one, f"x {other} y", other]]):
+        encoder = TextEncoder(vocabulary)
+        for texts in groups:
+            wanted = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == wanted
