@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from strataflow import layout
 from strataflow.functions.coverage import cohort_flag, cohort_months, count_true, month_flag, months_enrolled
+from strataflow.operators.association import association
 from strataflow.operators.changes import share_changes
 from strataflow.operators.design import SurveyDesign
 from strataflow.operators.harmonize import pooled_weight
+from strataflow.operators.median import median_interval
 from strataflow.operators.running import top_shares
 from strataflow.plans.panel import (
     clean_table,
@@ -112,6 +114,19 @@ def exchange_take_up(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("ratio").alias("take_up"), F.col("se").alias("take_up_se"))
 
 
+def spending_median_se(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median yearly spending of the exchange cohort per year and race/ethnicity group, with
+    a 95% interval and standard error under the survey design."""
+    return median_interval(year_design(_race_rows(spark, data_dir)), "TOTEXPYY", "RACETHX_DSC", in_cohort())
+
+
+def race_region_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, whether race/ethnicity and census region go together within the exchange
+    cohort: a chi-square test corrected for the survey design."""
+    counts = in_cohort() & (F.col("PERWTYYF") > 0) & (F.col("REGIONYY") > 0)
+    return association(year_design(clean_table(spark, data_dir)), "RACETHX", "REGIONYY", counts)
+
+
 def spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the share of the exchange cohort's health spending that falls to its highest
     spenders, who make up 1, 5, 10 or 50 percent of it by weight."""

@@ -8,8 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from strataflow.operators.association import association, chi_square_tail
 from strataflow.operators.changes import share_changes
 from strataflow.operators.design import SurveyDesign
+from strataflow.operators.median import median_interval
 from strataflow.operators.running import sum_before, top_shares
 from strataflow.operators.spells import month_letters, spells
 from strataflow.operators.survival import survival_curve
@@ -145,3 +147,69 @@ def test_survival_curve(spark):
             error = [e + (n - 1) / n * (c[2] - f[2]) ** 2 for e, c, f in zip(error, copy, full)]
     wanted = [(t + 1, *f, math.sqrt(e)) for t, (f, e) in enumerate(zip(full, error)) if f[0] + f[1] > 0]
     assert [tuple(r)[1:] for r in found] == [tuple(pytest.approx(v, rel=1e-9, abs=1e-12) for v in w) for w in wanted]
+
+
+def design_rows(seed):
+    """Made-up rows (year, stratum, PSU, weight, two codes, spending, member), lonely PSUs included."""
+    rng = random.Random(seed)
+    psus = {1: 3, 2: 2, 3: 1, 4: 2}
+    rows = []
+    for _ in range(400):
+        h = rng.choice(list(psus))
+        a = rng.choice([1, 1, 2, 3])
+        rows.append((rng.choice(["2018", "2019"]), h, rng.randint(1, psus[h]), rng.choice([0.0, 1.0, 2.5, 7.0]), a, rng.choice([1, 2, a % 2 + 1]),
+                     rng.choice([None, 0.0, 0.0, 5.0, 12.0, round(rng.expovariate(0.01), 1)]), rng.random() < 0.5))
+    return rows
+
+
+ROWS = "y string, h int, j int, w double, a int, b int, x double, d boolean"
+
+
+def test_median_interval(spark):
+    rows = design_rows(3)
+    found = {(r.y, r.a): tuple(r)[2:] for r in median_interval(SurveyDesign(spark.createDataFrame(rows, ROWS), "h", "j", "w", by=("y",)), "x", "a", F.col("d")).collect()}
+    cells = {(r[0], r[4]) for r in rows if r[7] and r[3] > 0 and r[6] is not None}
+    assert found.keys() == cells
+    for y, a in cells:
+        mine = sorted((r for r in rows if r[7] and r[3] > 0 and r[6] is not None and (r[0], r[4]) == (y, a)), key=lambda r: r[6])
+        total = sum(r[3] for r in mine)
+
+        def share(x):
+            return sum(r[3] for r in mine if r[6] <= x) / total
+
+        def quantile(q):
+            return next((r[6] for r in mine if share(r[6]) >= q - 1e-9), mine[-1][6])
+
+        median, z = quantile(0.5), {}
+        for r in mine:
+            z[r[1], r[2]] = z.get((r[1], r[2]), 0.0) + r[3] * ((r[6] <= median) - share(median)) / total
+        s = stratified_error(z, {(r[1], r[2]) for r in rows if r[0] == y})
+        low, high = quantile(0.5 - 1.96 * s), quantile(0.5 + 1.96 * s)
+        assert found[y, a] == (median, low, high, pytest.approx((high - low) / 3.92))
+
+
+def test_association(spark):
+    rows = design_rows(5)
+    counts = F.col("d") & (F.col("w") > 0)
+    found = {r.y: tuple(r)[1:] for r in association(SurveyDesign(spark.createDataFrame(rows, ROWS), "h", "j", "w", by=("y",)), "a", "b", counts).collect()}
+    for y in ("2018", "2019"):
+        mine = [r for r in rows if r[0] == y and r[7] and r[3] > 0]
+        total = sum(r[3] for r in mine)
+        weigh = lambda test: sum(r[3] for r in mine if test(r)) / total
+        apart = error = 0.0
+        for a in (1, 2, 3):
+            for b in (1, 2):
+                p, q = weigh(lambda r: r[4] == a), weigh(lambda r: r[5] == b)
+                d, z = weigh(lambda r: (r[4], r[5]) == (a, b)) - p * q, {}
+                for r in mine:
+                    z[r[1], r[2]] = z.get((r[1], r[2]), 0.0) + r[3] * (((r[4] == a) - p) * ((r[5] == b) - q) - d) / total
+                apart += d * d / (p * q)
+                error += stratified_error(z, {(r[1], r[2]) for r in rows if r[0] == y}) ** 2 / (p * q)
+        chi2, correction = len(mine) * apart, len(mine) / 2 * error
+        assert found[y] == (2, pytest.approx(chi2), pytest.approx(correction), pytest.approx(chi2 / correction), pytest.approx(math.exp(-chi2 / correction / 2)))
+
+
+def test_chi_square_tail():
+    """Values of printed tables."""
+    for x, df, p in ((3.841, 1, 0.05), (5.991, 2, 0.05), (7.815, 3, 0.05), (11.345, 3, 0.01), (21.026, 12, 0.05), (0.0, 4, 1.0)):
+        assert chi_square_tail(x, df) == pytest.approx(p, rel=2e-3)
