@@ -13,7 +13,6 @@ counted once. It is trained with numpy on a bounded sample and scores whole text
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataflow.llm.samples import first_by_hash
+from strataflow.plans.panel import write_table
 
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6)  # lengths of the word beginnings that are features
@@ -72,47 +72,54 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def train(toxic: list[str | None], unlabelled: list[str | None], prior: float, max_features: int = 50_000) -> ToxicityModel:
-    """Fit a model; without toxic examples it calls nothing toxic.
-
-    Copies count once. Features are those whose frequency in toxic text differs from
-    that in unlabelled text by more than chance.
-    """
-    toxic, unlabelled = list(dict.fromkeys(t or "" for t in toxic)), list(dict.fromkeys(t or "" for t in unlabelled))
-    if not toxic or not unlabelled or prior <= 0:
-        return ToxicityModel({}, -30.0)
-    in_toxic = Counter(f for t in toxic for f in text_features(t))
-    in_toxic = {f: n for f, n in in_toxic.items() if n >= 3}
-    in_all = Counter(f for t in unlabelled for f in text_features(t) & in_toxic.keys())
-    known = list(in_toxic)
-    a, b = (np.array([c[f] for f in known], dtype=float) for c in (in_toxic, in_all))
-    share = (a + b + 1) / (len(toxic) + len(unlabelled) + 2)
-    surprise = (a / len(toxic) - b / len(unlabelled)) / np.sqrt(share * (1 - share) * (1 / len(toxic) + 1 / len(unlabelled)))
-    chosen = [i for i in np.argsort(-np.abs(surprise), kind="stable")[:max_features] if abs(surprise[i]) > 4]
-    place = {known[i]: k for k, i in enumerate(chosen)}
-    rows, cols = [], []
-    for r, t in enumerate(toxic + unlabelled):
-        found = sorted(place[f] for f in text_features(t) & place.keys())
-        rows += [r] * len(found)
-        cols += found
-    positive = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
-    w, bias = fit_non_negative_pu(np.array(rows, dtype=int), np.array(cols, dtype=int), positive, len(place), min(prior, 0.9))
-    return ToxicityModel({f: float(w[k]) for f, k in place.items()}, bias)
+def _telling_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, max_features: int) -> list[str]:
+    """Features whose frequency in toxic text differs from that in unlabelled text by more
+    than chance, the most telling ones first."""
+    counts = examples.select("confirmed", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("confirmed").alias("a"), F.count_if(~F.col("confirmed")).alias("b")).where("a >= 3 OR b >= 20")
+    share = (F.col("a") + F.col("b") + 1) / (n_toxic + n_unlabelled + 2)
+    spread = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_unlabelled))
+    surprise = F.abs((F.col("a") / n_toxic - F.col("b") / n_unlabelled) / spread)
+    telling = counts.select("feature", surprise.alias("surprise")).where("surprise > 4")
+    return [r[0] for r in telling.orderBy(F.desc("surprise"), "feature").limit(max_features).collect()]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 max_toxic: int = 3_000, max_unlabelled: int = 9_000) -> ToxicityModel:
+                 max_toxic: int = 4_000, max_unlabelled: int = 12_000, max_features: int = 50_000) -> ToxicityModel:
     """Train on at most ``max_toxic`` documents labelled 1 and ``max_unlabelled`` others
     drawn from ``docs`` without regard to labels. The class prior is the share of 1
-    among the labels. Both samples are fixed by a hash of the id.
+    among the labels. Both samples are fixed by a hash of the id. Copies count once.
+
+    Executors turn the texts into features and choose the telling ones. Only these and
+    their places in each example reach the driver, never a text. Without toxic examples
+    the model calls nothing toxic.
     """
+    spark = docs.sparkSession
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     prior = known.agg(F.avg(F.col(label_col).cast("double"))).first()[0] or 0.0
     toxic = first_by_hash(known.where(F.col(label_col) == 1).select(id_col), id_col, max_toxic)
     drawn = first_by_hash(docs.where(F.col(id_col).isNotNull()).select(id_col), id_col, max_unlabelled)
     ids = toxic.withColumn("confirmed", F.lit(True)).unionByName(drawn.withColumn("confirmed", F.lit(False)))
-    rows = docs.select(id_col, text_col).join(F.broadcast(ids), id_col).orderBy("confirmed", id_col, text_col).toPandas()
-    return train(rows.loc[rows["confirmed"], text_col].tolist(), rows.loc[~rows["confirmed"], text_col].tolist(), prior)
+
+    @F.pandas_udf("array<string>")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(text_features(t)) for t in texts], dtype=object)
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    examples = docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select("confirmed", F.sha2(text, 256).alias("digest"), features(text).alias("features"))
+    examples = write_table(spark, examples.dropDuplicates(["confirmed", "digest"]), "toxicity_examples")
+    n_toxic, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    if not n_toxic or not n_unlabelled or prior <= 0:
+        return ToxicityModel({}, -30.0)
+
+    chosen = _telling_features(examples, n_toxic, n_unlabelled, max_features)
+    place = spark.createDataFrame(pd.DataFrame({"feature": pd.Series(chosen, dtype=object), "place": np.arange(len(chosen), dtype=np.int32)}), "feature string, place int")
+    found = examples.select("confirmed", "digest", F.explode_outer("features").alias("feature")).join(F.broadcast(place), "feature", "left")
+    found = found.groupBy("confirmed", "digest").agg(F.sort_array(F.collect_list("place")).alias("places")).orderBy("confirmed", "digest").toPandas()
+    rows = np.repeat(np.arange(len(found)), found["places"].map(len))
+    cols = np.concatenate([np.asarray(p, dtype=np.int64) for p in found["places"]])
+    w, bias = fit_non_negative_pu(rows, cols, found["confirmed"].to_numpy(dtype=bool), len(chosen), min(prior, 0.9))
+    return ToxicityModel(dict(zip(chosen, w.tolist())), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -126,4 +133,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         for t in texts:
             yield pd.Series([model.score(x) for x in t], dtype=float)
 
-    return docs.withColumn(score_col, score(F.col(text_col)))
+    return docs.withColumn(score_col, score(text_col))
