@@ -37,8 +37,8 @@ def _without(docs: DataFrame, judged: DataFrame, stays: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, doesn't reject."""
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return toxicity.score_toxicity(rows, model).where(F.col("score") < TOXIC_FROM).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    return toxicity.score_toxicity(rows, model, text_col="row.text").where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
