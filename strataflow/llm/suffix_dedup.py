@@ -1,18 +1,18 @@
-"""Removing repeated passages by sorting suffixes.
+"""Removing repeated passages, found by hashes at anchors.
 
 A byte is removed if it lies in a string of ``length`` bytes that also starts earlier,
 in a document with a smaller id or further up in the same one. Strings are judged on
 the input, and matches never cross documents.
 
 Sorting every suffix would move many times the input. Two equal strings have equal
-substrings, so it is enough to sort suffixes at anchors: of the short grams in a
+substrings, so it is enough to compare strings at anchors: of the short grams in a
 string, the one with the smallest hash, wherever the string occurs. Each anchor
 stands for the run of strings that have it, and a run is equal to another if their
 whole context is.
 
 Anchors are range-partitioned by the leading bytes of their suffix, at splitters from
-a sample. Equal suffixes so never cross a boundary. A bucket is sorted locally, gram
-by gram and then by context, and the first of equal runs stays. Where runs share an
+a sample. Equal suffixes so never cross a boundary. A bucket is sorted locally by the
+hashes of grams and then of contexts, and the first of equal runs stays. Where runs share an
 anchor but differ in context, around the ends of a passage, their strings are
 compared one by one in the same way. A task only sends the first of its own equal
 runs, so a passage that a third of all documents share costs a row per task.
