@@ -22,6 +22,7 @@ from strataflow.plans.panel import (
     load_linkage,
     merged_labels,
     new_run_dir,
+    write_table,
     year_design,
 )
 
@@ -127,6 +128,34 @@ def race_region_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return association(year_design(clean_table(spark, data_dir)), "RACETHX", "REGIONYY", counts)
 
 
+def spending_change_by_move(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How people's own spending changed from one year to the next, by whether they joined the
+    exchange cohort, left it, stayed in it or stayed outside.
+
+    People count who are in both years with known exchange months and spending. The
+    earlier year's weight and design apply, with all of its PSUs.
+    """
+    people = clean_table(spark, data_dir).select(
+        "DUPERSID", F.col("meps_year").alias("from_year"), "VARSTR", "VARPSU", "PERWTYYF", cohort_flag(1).alias("member"),
+        F.col("TOTEXPYY").alias("spent"), F.col("TOTSLFYY").alias("spent_self"))
+    later = people.select("DUPERSID", (F.col("from_year").cast("int") - 1).cast("string").alias("from_year"), F.col("member").alias("member_next"),
+                          F.col("spent").alias("spent_next"), F.col("spent_self").alias("spent_self_next"))
+    before, after = F.col("member"), F.col("member_next")
+    move = (F.when(before & after, "stayed").when(before & ~after, "left").when(~before & after, "joined").when(~before & ~after, "outside"))
+    rows = people.join(later, ["DUPERSID", "from_year"], "left").select(
+        "from_year", "VARSTR", "VARPSU", "PERWTYYF", move.alias("move"), (F.col("spent_next") - F.col("spent")).alias("change"),
+        (F.col("spent_self_next") - F.col("spent_self")).alias("change_self"))
+    rows = write_table(spark, rows, "spending_changes")
+
+    known = F.col("move").isNotNull() & F.col("change").isNotNull() & F.col("change_self").isNotNull()
+    design = SurveyDesign(rows, strata="VARSTR", psu="VARPSU", weight="PERWTYYF", by=("from_year",))
+    out = rows.where(known).groupBy("from_year", "move").agg(F.count(F.lit(1)).alias("n_people"))
+    for change in ("change", "change_self"):
+        mean = design.ratio(design.weight_col * F.col(change), design.weight_col, known, group="move")
+        out = out.join(mean.select("from_year", "move", F.col("ratio").alias(f"mean_{change}"), F.col("se").alias(f"mean_{change}_se")), ["from_year", "move"])
+    return out
+
+
 def spending_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the share of the exchange cohort's health spending that falls to its highest
     spenders, who make up 1, 5, 10 or 50 percent of it by weight."""

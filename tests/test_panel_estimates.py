@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from strataflow import layout
 from strataflow.operators.association import association, chi_square_tail
 from strataflow.operators.changes import share_changes
 from strataflow.operators.design import SurveyDesign
@@ -15,6 +16,7 @@ from strataflow.operators.median import median_interval
 from strataflow.operators.running import sum_before, top_shares
 from strataflow.operators.spells import month_letters, spells
 from strataflow.operators.survival import survival_curve
+from strataflow.plans import estimates
 
 MONTHS = [f"m{i}" for i in range(12)]
 
@@ -213,3 +215,36 @@ def test_chi_square_tail():
     """Values of printed tables."""
     for x, df, p in ((3.841, 1, 0.05), (5.991, 2, 0.05), (7.815, 3, 0.05), (11.345, 3, 0.01), (21.026, 12, 0.05), (0.0, 4, 1.0)):
         assert chi_square_tail(x, df) == pytest.approx(p, rel=2e-3)
+
+
+def test_spending_change_by_move(spark, monkeypatch):
+    """Made-up people over three years: repeated ids in other years, unknown months and amounts, no weight."""
+    rng = random.Random(9)
+    psus = {1: 3, 2: 2, 3: 1}
+    months = [layout.month_column("PRX", m) for m in layout.MONTHS]
+    rows = []
+    for i in range(250):
+        for year in rng.sample(["2018", "2019", "2020"], rng.randint(1, 3)):
+            h = rng.choice(list(psus))
+            amounts = [None if rng.random() < 0.05 else float(rng.randint(0, 900)) for _ in range(2)]
+            rows.append((f"p{i}", year, h, rng.randint(1, psus[h]), rng.choice([0.0, 1.5, 4.0]), *amounts, rng.choice([1, 1, 2, 2, None]), *[2] * 11))
+    schema = "DUPERSID string, meps_year string, VARSTR int, VARPSU int, PERWTYYF double, TOTEXPYY double, TOTSLFYY double, " + ", ".join(f"{m} int" for m in months)
+    clean = spark.createDataFrame(rows, schema)
+    monkeypatch.setattr(estimates, "clean_table", lambda spark, folder: clean)
+    found = {(r.from_year, r.move): tuple(r)[2:] for r in estimates.spending_change_by_move(spark, "").collect()}
+
+    by_key, moves = {(r[0], r[1]): r for r in rows}, {}
+    for a in rows:
+        b = by_key.get((a[0], str(int(a[1]) + 1)))
+        if b and None not in (*a[5:8], *b[5:8]):
+            move = {(2, 1): "joined", (1, 2): "left", (1, 1): "stayed", (2, 2): "outside"}[a[7], b[7]]
+            moves.setdefault((a[1], move), []).append((a, b))
+    assert found.keys() == moves.keys() and len(moves) == 8
+    for (year, move), pairs in moves.items():
+        total, wanted = sum(a[4] for a, _ in pairs), [len(pairs)]
+        for k in (5, 6):
+            mean, z = sum(a[4] * (b[k] - a[k]) for a, b in pairs) / total, {}
+            for a, b in pairs:
+                z[a[2], a[3]] = z.get((a[2], a[3]), 0.0) + a[4] * (b[k] - a[k] - mean) / total
+            wanted += [pytest.approx(mean), pytest.approx(stratified_error(z, {(r[2], r[3]) for r in rows if r[1] == year}))]
+        assert found[year, move] == tuple(wanted)

@@ -92,3 +92,10 @@ def test_file_checks_compare_all_columns(spark, folder):
 def test_unknown_spending_adds_nothing_to_the_mean(spark, folder):
     found = estimates.mean_spending_by_cohort(spark, folder).where("meps_year = '2018' AND in_cohort").first()
     assert found["mean"] == pytest.approx(10 * 2 / 15)
+
+
+def test_take_up(spark, folder):
+    """Months without a known code for either count for neither."""
+    found = {r.meps_year: (r.POVCAT_DSC, r.exchange_months, r.uninsured_months, r.take_up) for r in estimates.exchange_take_up(spark, folder).collect()}
+    assert found["2018"] == ("2", 35.0, 145.0, pytest.approx(35 / 180))
+    assert found["2019"] == ("2", 0.0, 137.5, 0.0)
