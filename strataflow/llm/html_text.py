@@ -1,10 +1,11 @@
 """Main text of web pages by tree scoring.
 
 Each paragraph has points for its length and its commas, less the share of its text
-that is links, and passes them on to its ancestors, less and less the further up.
+that is links, and passes them on to its ancestors, half as many with each step up.
 The element with most points is the article's container. It is kept with the text
 beside it that isn't mostly links, however short. Elements that are known not to be text of
-the article, such as menus, adverts, forms or comments, neither score nor stay.
+the article, such as menus, adverts, forms or comments, neither score nor stay. The time
+grows in proportion to the page, however deep its elements are nested.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -64,25 +66,33 @@ def _is_clutter(tag: str, attributes: str) -> bool:
 
 def main_text(html: str | None) -> str:
     """Text of the article on a page: blocks in page order, joined by one space, with
-    white space runs as one space. Empty for NULL and for pages without text."""
-    html = html or ""
+    white space runs as one space. Empty for NULL and for pages without text. A tag that
+    the page's end cuts off isn't text."""
+    html = (html or "") + ">"  # ends such a tag
     # Elements in page order, so an element's descendants directly follow it.
     tags, parents, clutter, links = ["html"], [-1], [False], [False]
     pieces: list[tuple[int, str]] = []  # (element, text)
+    blocks = [0]  # the innermost element around each one's text that isn't inline
     stack, at = [0], 0
-
-    def close(kinds: set[str], limits: set[str] = frozenset()) -> None:
-        """End the innermost open element of these kinds and all in it."""
-        for i in range(len(stack) - 1, 0, -1):
-            if tags[stack[i]] in limits:
-                return
-            if tags[stack[i]] in kinds:
-                del stack[i:]
-                return
+    places: dict[str, list[int]] = {}  # where in the stack the open elements of each tag are
+    open_blocks = [0]  # the same for all that aren't inline
+
+    def close(kinds: set[str], limit: int = 0) -> None:
+        """End the innermost open element of these kinds and all in it, if it is above ``limit``."""
+        found = innermost(kinds)
+        if found > limit:
+            for i in stack[found:]:
+                places[tags[i]].pop()
+                if tags[i] not in INLINE:
+                    open_blocks.pop()
+            del stack[found:]
+
+    def innermost(kinds: set[str]) -> int:
+        return max((places[k][-1] for k in kinds if places.get(k)), default=0)
 
     while at < len(html):
         m = TAG.search(html, at)
-        text = html[at: m.start()] if m else html[at:]
+        text = html[at: m.start()] if m else html[at:-1]
         if text:
             pieces.append((stack[-1], unescape(text)))
         if not m:
@@ -95,7 +105,7 @@ def main_text(html: str | None) -> str:
             pieces.append((stack[-1], " "))
         if m[1] or m[4]:
             # An inline end tag doesn't end a block around it.
-            close({tag}, set(tags) - INLINE - {tag} if tag in INLINE else frozenset())
+            close({tag}, open_blocks[-1] if tag in INLINE else 0)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
@@ -104,14 +114,18 @@ def main_text(html: str | None) -> str:
         if tag in VOID or tag == "html":
             continue
         if tag not in INLINE:
-            close({"p"}, {"td", "th", "table", "button", "object"})
+            close({"p"}, innermost({"td", "th", "table", "button", "object"}))
         for _ in ENDS.get(tag, ()):
-            close(ENDS[tag], LIMITS.get(tag, frozenset()))
+            close(ENDS[tag], innermost(LIMITS.get(tag, set())))
         up = stack[-1]
         tags.append(tag)
         parents.append(up)
         clutter.append(clutter[up] or _is_clutter(tag, m[3] or m[6] or ""))
         links.append(links[up] or tag == "a")
+        blocks.append(blocks[up] if tag in INLINE else len(tags) - 1)
+        places.setdefault(tag, []).append(len(stack))
+        if tag not in INLINE:
+            open_blocks.append(len(stack))
         stack.append(len(tags) - 1)
 
     n = len(tags)
@@ -121,21 +135,20 @@ def main_text(html: str | None) -> str:
     chars, linked, commas = [0] * n, [0] * n, [0] * n  # of the text directly in a block
     for i, text in pieces:
         if not clutter[i] and not text.isspace():
-            block = i
-            while tags[block] in INLINE and block:
-                block = parents[block]
+            block = blocks[i]
             size = len(text.strip())
             chars[block] += size
             linked[block] += size * links[i]
             commas[block] += text.count(",")
     points = [0.0] * n
-    for i in range(n):
-        if chars[i]:
-            own = (1 + commas[i] + min(3.0, chars[i] / 100)) * (1 - linked[i] / chars[i])
-            up, level = (i, 1) if tags[i] in CONTAINERS else (parents[i], 1)
-            while up >= 0:
-                points[up] += own / level
-                up, level = parents[up], level + 1
+    for i in range(n - 1, -1, -1):  # descendants first
+        own = (1 + commas[i] + min(3.0, chars[i] / 100)) * (1 - linked[i] / chars[i]) if chars[i] else 0.0
+        above = points[i] / 2
+        if tags[i] in CONTAINERS:
+            points[i] += own
+            own /= 2
+        if i:
+            points[parents[i]] += above + own
     points = [p * MARKED_WEIGHT if tag in MARKED else p for p, tag in zip(points, tags)]
     best = max((i for i in range(n) if tags[i] in CONTAINERS), key=lambda i: (points[i], i))
     up = best
@@ -154,8 +167,15 @@ def main_text(html: str | None) -> str:
             if i != best and not clutter[i] and (points[i] >= 0.2 * points[best] or weight > 0 or weight == 0 and beside and tags[i] in INLINE):
                 kept.append((i, last[i]))
             i = last[i] + 1
-    menus = [(i, last[i]) for i in range(n) if tags[i] in ("ul", "ol") and tags[i + 1: last[i] + 1].count("a") > 2
-             and sum(linked[i: last[i] + 1]) > 0.8 * sum(chars[i: last[i] + 1])]
+    # Sums over all elements before each one, so that those of an element's descendants are a difference.
+    text_before, linked_before, links_before = (list(accumulate(x, initial=0)) for x in (chars, linked, (t == "a" for t in tags)))
+    menus, end = [], -1
+    for i in range(n):
+        if i > end and tags[i] in ("ul", "ol"):
+            size, size_linked, count = (x[last[i] + 1] - x[i] for x in (text_before, linked_before, links_before))
+            if count > 2 and size_linked > 0.8 * size:
+                end = last[i]
+                menus.append((i, end))
     inside = [False] * n
     for a, b in kept:
         inside[a: b + 1] = [True] * (b + 1 - a)

@@ -31,6 +31,17 @@ def test_short_text_beside_the_longest_section():
     assert text.startswith("Short title An opening line. Paragraph 0") and text.endswith("and words. Brief. The last section.")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div>" * 100_000 + "deep" + "</div>" * 100_000, "deep"),
+    ("<p>Start" + "<a href='/x'>link</a> " * 50_000 + "</p>", "Start" + "link " * 49_999 + "link"),
+    ("<div><p>Text, of an article.</p>" + "<ul><li>" * 50_000 + "<a>a</a><a>b</a><a>c</a></div>", "Text, of an article."),
+    ("text " + "<a " * 200_000, "text"),
+])
+def test_long_and_deep_pages(page, text):
+    """These take about a second each; time that grows with the square of a page would be minutes."""
+    assert main_text(page) == text
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>"), (1, "<p>x</p>"), (2, None)], "page_id long, html string")
     assert sorted((r.page_id, r.text) for r in extract_text(pages).collect()) == [(1, "x"), (1, "x"), (2, "")]
