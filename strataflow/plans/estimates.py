@@ -12,6 +12,7 @@ from strataflow.functions.coverage import cohort_flag, cohort_months, count_true
 from strataflow.operators.association import association
 from strataflow.operators.changes import share_changes
 from strataflow.operators.design import SurveyDesign
+from strataflow.operators.growth import growth_drivers
 from strataflow.operators.harmonize import pooled_weight
 from strataflow.operators.median import median_interval
 from strataflow.operators.running import top_shares
@@ -96,6 +97,19 @@ def enrollment_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_changes(design, "meps_year", layout.DEFAULT_YEARS, "RACETHX_DSC", in_cohort())
 
 
+def enrollment_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the exchange cohort grew between any two years, per poverty category: more people
+    in the category, or more of them enrolled.
+
+    The error of the latter part is a jackknife under the pooled design, which knows of
+    people surveyed in both years. People without a linkage row count in the estimate and add
+    nothing to its error.
+    """
+    rows = describe_column(clean_table(spark, data_dir), merged_labels(spark, data_dir), "POVCATYY", "POVCAT_DSC")
+    linked = _with_pooled_design(spark, data_dir, rows)
+    return growth_drivers(linked, "meps_year", layout.DEFAULT_YEARS, "POVCAT_DSC", in_cohort(), "PERWTYYF", "STRA9622", "PSU9622")
+
+
 def exchange_take_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and poverty category, exchange months as a share of the months that people
     spent on the exchange or uninsured.

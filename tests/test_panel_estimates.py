@@ -12,6 +12,7 @@ from strataflow import layout
 from strataflow.operators.association import association, chi_square_tail
 from strataflow.operators.changes import share_changes
 from strataflow.operators.design import SurveyDesign
+from strataflow.operators.growth import growth_drivers
 from strataflow.operators.median import median_interval
 from strataflow.operators.running import sum_before, top_shares
 from strataflow.operators.spells import month_letters, spells
@@ -248,3 +249,40 @@ def test_spending_change_by_move(spark, monkeypatch):
                 z[a[2], a[3]] = z.get((a[2], a[3]), 0.0) + a[4] * (b[k] - a[k] - mean) / total
             wanted += [pytest.approx(mean), pytest.approx(stratified_error(z, {(r[2], r[3]) for r in rows if r[1] == year}))]
         assert found[year, move] == tuple(wanted)
+
+
+def test_growth_drivers(spark):
+    """Against a loop over all replicates. Some rows have no stratum, group "c" lies in one PSU
+    in 2019 and nowhere else, and group "d" weighs nothing."""
+    rng = random.Random(6)
+    psus = {1: 3, 2: 2, 3: 1, 4: 2}
+    rows = [("2019", 2, 1, 3.7, "c", True), ("2019", 2, 1, 1.1, "c", False), ("2018", 1, 1, 0.0, "d", True)]
+    for _ in range(400):
+        h = rng.choice([*psus, None])
+        rows.append((rng.choice(["2018", "2019", "2020"]), h, h and rng.randint(1, psus[h]), rng.paretovariate(2), rng.choice(["a", "b", None]), rng.random() < 0.3))
+    df = spark.createDataFrame(rows, "year string, h int, j int, w double, g string, d boolean").repartition(3)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in growth_drivers(df, "year", ["2018", "2019", "2020"], "g", F.col("d"), "w", "h", "j").collect()}
+
+    def effects(a, b, g, out=None):
+        n, e = {a: 0.0, b: 0.0}, {a: 0.0, b: 0.0}
+        for year, h, j, w, group, member in rows:
+            if group == g and year in n:
+                if out and h == out[0]:
+                    w = 0.0 if j == out[1] else w * psus[h] / (psus[h] - 1)
+                n[year] += w
+                e[year] += w * member
+        rate = {y: e[y] / n[y] if n[y] else None for y in n}
+        ra, rb = (next((r for r in (rate[x], rate[y]) if r is not None), 0.0) for x, y in ((a, b), (b, a)))
+        return e[b] - e[a], (n[b] - n[a]) * (ra + rb) / 2, (rb - ra) * (n[a] + n[b]) / 2
+
+    wanted = {}
+    for a, b in (("2018", "2019"), ("2018", "2020"), ("2019", "2020")):
+        for g in {r[4] for r in rows if r[0] in (a, b)}:
+            full = effects(a, b, g)
+            error = sum((k - 1) / k * (effects(a, b, g, (h, j))[2] - full[2]) ** 2 for h, k in psus.items() if k > 1 for j in range(1, k + 1))
+            wanted[a, b, g] = (*full, math.sqrt(error))
+            assert full[0] == pytest.approx(full[1] + full[2])
+    assert found.keys() == wanted.keys()
+    for key, values in wanted.items():
+        assert found[key] == pytest.approx(values, abs=1e-9), key
+    assert growth_drivers(df.limit(0), "year", ["2018", "2019"], "g", F.col("d"), "w", "h", "j").count() == 0
