@@ -34,7 +34,7 @@ from strataflow.plans.panel import write_table
 TREES, DEPTH = 25, 6
 SEED = 29
 STEP = 2048  # n-grams hashed at a time
-NEIGHBOURS = 8  # texts before it in a tree's order that a text is paired with
+NEIGHBOURS = 2  # texts before it in a tree's order that a text is paired with; groups that are larger are compared in full
 HOT_TEXTS = 10_000  # at most this many texts can hold a hot share of the rows
 BLOCK_TEXTS = 500  # texts of a class or crowd that are compared with as many others at a time
 SURE_MISS = 5  # standard errors below the threshold from which an estimate rules a pair out
