@@ -28,8 +28,8 @@ for kind, members in ((SPACE, r"\t-\r \x85\xa0"), (LETTER, "a-zA-ZªµºÀ-ÖØ-
     KINDS[[ord(c) for c in re.findall(f"[{members}]", LATIN)]] = kind
 END_MARK = "\uffff"  # follows each text of a group; texts that hold it aren't Latin
 KINDS[ord(END_MARK)] = END
-ROW_BITS = 21  # remembers up to two million parts, in 80 MB; only speed depends on it
-REMEMBERED = 8_000_000  # ids of parts
+ROW_BITS = 20  # remembers up to a million parts, in 40 MB; only speed depends on it
+REMEMBERED = 4_000_000  # ids of parts
 GROUP_CHARS = 500_000  # texts are encoded in groups of about this size
 
 

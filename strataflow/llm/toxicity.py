@@ -101,12 +101,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     drawn = first_by_hash(docs.where(F.col(id_col).isNotNull()).select(id_col), id_col, max_unlabelled)
     ids = toxic.withColumn("confirmed", F.lit(True)).unionByName(drawn.withColumn("confirmed", F.lit(False)))
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("string")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(text_features(t)) for t in texts], dtype=object)
+        """Joined by blanks: lists of Python strings would take ten times the memory."""
+        return pd.Series([" ".join(text_features(t)) for t in texts], dtype=object)
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    examples = docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select("confirmed", F.sha2(text, 256).alias("digest"), features(text).alias("features"))
+    examples = docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select("confirmed", F.sha2(text, 256).alias("digest"), F.array_remove(F.split(features(text), " "), "").alias("features"))
     examples = write_table(spark, examples.dropDuplicates(["confirmed", "digest"]), "toxicity_examples")
     n_toxic, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n_toxic or not n_unlabelled or prior <= 0:
