@@ -7,8 +7,10 @@ a time. The sum is bit-sliced again. Going down from its most significant slice
 the k-th largest sum, and a second pass the rows that come within the rounding error
 of it. Only these boundary rows are resolved with their exact components.
 
-Queries meet all rows of the index in blocks: what is shuffled are packed blocks of
-thousands of vectors, and each pair of blocks gives k rows per query at most.
+Queries meet all rows of the index in blocks of packed vectors. Each task reads some
+blocks of the index and some blocks of queries from the written tables, one after the
+other, so nothing is shuffled before the search and a task's memory doesn't grow with the
+table. It gives k rows per query at most.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql.window import Window
 
 from strataflow.plans.panel import write_table
 
-INDEX_ROWS, QUERY_ROWS = 16_384, 128  # vectors in a block
+INDEX_SIZE, QUERY_SIZE = 1 << 20, 1 << 15  # components in a block: 16,384 and 512 vectors of length 64
 DROPPED_BITS = 2  # lowest binary digits that are left out of the slices
 LARGEST = 1 << 22  # components must be smaller, so that scores stay in 63 bits
 
@@ -95,8 +97,8 @@ class BitSlices:
         return rows, self.vectors[rows] @ query
 
 
-def _packed(vectors: DataFrame, rows: int) -> DataFrame:
-    """Blocks of at most ``rows`` vectors of one length: (dims, ids, components)."""
+def _packed(vectors: DataFrame, size: int) -> DataFrame:
+    """Blocks of vectors of one length with at most ``size`` components: (dims, ids, components)."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[int, list] = {}
@@ -108,13 +110,14 @@ def _packed(vectors: DataFrame, rows: int) -> DataFrame:
         for batch in batches:
             for i, v in zip(batch["id"], batch["v"]):
                 waiting.setdefault(len(v), []).append((i, v))
-                if len(waiting[len(v)]) == rows:
+                if len(waiting[len(v)]) >= size // len(v):
                     yield block(len(v))
         for dims in list(waiting):
             yield block(dims)
 
-    parts = max(1, -(-vectors.count() // rows))
-    return vectors.repartition(parts).mapInPandas(pack, "dims int, ids binary, components binary")
+    # Parts differ a little in size; with some room in each, one block holds it.
+    total = vectors.agg(F.sum(F.size("v"))).first()[0] or 0
+    return vectors.repartition(1 + total * 9 // (8 * size)).mapInPandas(pack, "dims int, ids binary, components binary")
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -135,23 +138,31 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256, id_col
     checked = F.when(too_large, F.raise_error(F.lit("vector components are too large"))).otherwise(scaled.cast("array<int>"))
     rows = write_table(spark, vectors.where(sound & F.col(id_col).isNotNull())
                        .select(F.col(id_col).cast("bigint").alias("id"), checked.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")), "scaled_vectors")
-    index = write_table(spark, _packed(rows.select("id", "v"), INDEX_ROWS), "vector_blocks")
-    asked = _packed(rows.where("asks").select("id", "v"), QUERY_ROWS).withColumn("part", F.monotonically_increasing_id())
+    index = write_table(spark, _packed(rows.select("id", "v"), INDEX_SIZE), "vector_blocks")
+    asked = _packed(rows.where("asks").select("id", "v"), QUERY_SIZE).withColumn("part", F.monotonically_increasing_id())
     asked = write_table(spark, asked.select("dims", "part", F.col("ids").alias("query_ids"), F.col("components").alias("queries")), "query_blocks")
-    meet = index.join(asked.select("dims", "part"), "dims").join(asked, ["dims", "part"])
-    pairs = meet.repartition(max(1, index.count() * asked.count()))
+    # All blocks have the same few lengths: a join by length would bring them all to one task.
+    pairs = index.join(asked.hint("shuffle_replicate_nl"), "dims")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, pd.DataFrame] = {}
+        block, slices = None, None
         for batch in batches:
             for r in batch.itertuples():
+                if r.ids != block:  # all queries of a task meet one block before the next
+                    block, slices = r.ids, BitSlices(np.frombuffer(r.components, "<i4").reshape(-1, r.dims).astype(np.int64))
                 ids, queries = np.frombuffer(r.ids, "<i8"), np.frombuffer(r.queries, "<i4").reshape(-1, r.dims).astype(np.int64)
-                slices = BitSlices(np.frombuffer(r.components, "<i4").reshape(-1, r.dims).astype(np.int64))
+                found = []
                 for q, query in zip(np.frombuffer(r.query_ids, "<i8"), queries):
                     own = int((ids == q).sum())
                     at, score = slices.top(query, min(k + own, len(ids)))
                     at, score = at[ids[at] != q], score[ids[at] != q]
-                    best = np.lexsort((ids[at], -score))[:k]
-                    yield pd.DataFrame({"query_id": q, "id": ids[at[best]], "score": score[best]})
+                    first = np.lexsort((ids[at], -score))[:k]
+                    found.append((np.full(len(first), q), ids[at[first]], score[first]))
+                columns = dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found))))
+                both = pd.concat([*([best[r.part]] if r.part in best else []), pd.DataFrame(columns)])
+                best[r.part] = both.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k)
+        yield from best.values()
 
     found = pairs.mapInPandas(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

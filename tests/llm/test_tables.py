@@ -222,3 +222,22 @@ def test_top_k(spark):
             scores = sorted((-int(v @ w), i) for i, w in sound.items() if i != q and len(w) == len(v))[:4]
             assert got.get(q, []) == [(i, -s) for s, i in scores]
     assert topk_search.top_k(df.limit(0), df.vec_id % 5 == 0, k=4).count() == 0
+
+
+def test_top_k_over_many_blocks(spark, monkeypatch):
+    """Blocks meet where they are read: none is shuffled, and one length doesn't bring all to one task."""
+    monkeypatch.setattr(topk_search, "INDEX_SIZE", 8 * 40)
+    monkeypatch.setattr(topk_search, "QUERY_SIZE", 8 * 10)
+    v = np.random.default_rng(4).normal(0, 0.2, (400, 8))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = topk_search.top_k(df, df.vec_id % 4 == 0, k=3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    search = plan[plan.index("MapInPandas"):]
+    assert "CartesianProduct" in search and "Exchange" not in search.split("== Initial Plan ==")[0]
+    whole = np.floor(256 * v).astype(int)
+    scores = whole @ whole.T
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    assert len(got) == 300
+    for q in range(0, 400, 4):
+        best = sorted((-int(scores[q, i]), i) for i in range(400) if i != q)[:3]
+        assert [got[q, n + 1] for n in range(3)] == [(i, -s) for s, i in best]
