@@ -3,6 +3,9 @@
 import pytest
 
 from strataflow import layout
+from strataflow.operators import reshape
+from strataflow.operators.dedupe import dedupe_keys
+from strataflow.operators.written import new_run_dir, write_by_year
 from strataflow.plans import coverage, estimates, quality, tables
 
 TEXT, NUMBER = "string", "double"
@@ -99,3 +102,22 @@ def test_take_up(spark, folder):
     found = {r.meps_year: (r.POVCAT_DSC, r.exchange_months, r.uninsured_months, r.take_up) for r in estimates.exchange_take_up(spark, folder).collect()}
     assert found["2018"] == ("2", 35.0, 145.0, pytest.approx(35 / 180))
     assert found["2019"] == ("2", 0.0, 137.5, 0.0)
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wide_rows_are_not_sorted_for_their_linkage(spark, data_root):
+    joins = plan(tables.pooled_rows(spark, f"{data_root}/sf0.001", ["2018"]))
+    assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
+
+
+def test_write_by_year(spark):
+    setting, path = "spark.sql.maxConcurrentOutputFileWriters", new_run_dir(spark, "test_write_by_year")
+    before = spark.conf.get(setting)
+    rows = spark.range(60).selectExpr("id", "string(2018 + id % 3) AS meps_year").coalesce(1)
+    write_by_year(rows, path)
+    write_by_year(rows.where("meps_year = '2019'"), path, "overwrite", partitionOverwriteMode="dynamic")
+    found = spark.read.schema(rows.schema).parquet(path)
+    assert found.exceptAll(rows).count() == 0 and found.count() == 60 and spark.conf.get(setting) == before
