@@ -108,6 +108,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_with_their_own_key_are_not_shuffled(spark):
+    rows = spark.createDataFrame([("2018", "a", 1), ("2018", "a", 1), ("2018", "b", 2), ("2019", None, 3)], "meps_year string, DUPERSID string, x int")
+    found = dedupe_keys(rows, ["meps_year", "DUPERSID"]).single
+    assert {tuple(r) for r in found.collect()} == {("2018", "b", 2), ("2019", None, 3)}
+    assert "hashpartitioning" not in plan(found) and "Sort" not in plan(found)
+
+
 def test_wide_rows_are_not_sorted_for_their_linkage(spark, data_root):
     joins = plan(tables.pooled_rows(spark, f"{data_root}/sf0.001", ["2018"]))
     assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
