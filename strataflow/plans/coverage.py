@@ -121,15 +121,14 @@ OVERLAP_SOURCES = ["PEG", "PNG", "POG", "PRX", "MCR", "MCD"]
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted people per year holding two coverage sources in the same year, per pair."""
-    clean = clean_table(spark, data_dir)
-    held = {s: F.exists(F.array(*[F.col(layout.month_column(s, m)) for m in layout.MONTHS]),
-                        lambda c: F.coalesce(c == 1, F.lit(False))) for s in OVERLAP_SOURCES}
+    any_month = [F.array_contains(F.array(*[F.col(layout.month_column(s, m)).eqNullSafe(1) for m in layout.MONTHS]), True).alias(s) for s in OVERLAP_SOURCES]
+    rows = clean_table(spark, data_dir).select("meps_year", "PERWTYYF", *any_month)
     ordered = sorted(OVERLAP_SOURCES)
     pairs = [
-        F.when(held[a] & held[b], F.struct(F.lit(a).alias("source_a"), F.lit(b).alias("source_b")))
+        F.when(F.col(a) & F.col(b), F.struct(F.lit(a).alias("source_a"), F.lit(b).alias("source_b")))
         for i, a in enumerate(ordered) for b in ordered[i + 1:]
     ]
-    rows = clean.select("meps_year", "PERWTYYF", F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
+    rows = rows.select("meps_year", "PERWTYYF", F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
     return rows.groupBy("meps_year", F.col("p.source_a").alias("source_a"), F.col("p.source_b").alias("source_b")).agg(
         F.sum("PERWTYYF").alias("weight"), F.count(F.lit(1)).alias("n_people")
     )
