@@ -1,9 +1,10 @@
 """Month-level reshaping of the monthly coverage block.
 
-All forms are generated from the wide person-year row in one narrow projection
-(``unpivot`` / ``inline`` of an array of structs): no groupBy-pivot, so no shuffle
-and no merging of rows. Month counts are computed on the wide row and only then
-turned into rows.
+All forms are generated from the wide person-year row by unpivoting: no groupBy-pivot,
+so no shuffle and no merging of rows. A row becomes twelve months first, and only these
+narrow rows get flags and are split by source; one expression for all 120 flags would be
+too large to be compiled. Month counts are computed on the wide row and only then turned
+into rows.
 """
 
 from __future__ import annotations
@@ -34,35 +35,31 @@ def enrolled_months(df: DataFrame, ids: list[str]) -> DataFrame:
     return long.withColumn("Enrolled", enrolled(F.col("Enrolled")))
 
 
+def month_rows(df: DataFrame, ids: list[str]) -> DataFrame:
+    """Twelve rows per input row: Month, and the codes of the released sources (PRI, PEG,
+    PNG, POG, PRX, MCR, MCD, INS), NULL kept."""
+    groups = [f"({', '.join(layout.month_column(s, m) for s in layout.MONTHLY_SOURCES)}) AS `{m}`" for m in layout.MONTHS]
+    return df.sparkSession.sql(
+        f"SELECT * FROM {{rows}} UNPIVOT INCLUDE NULLS (({', '.join(layout.MONTHLY_SOURCES)}) FOR Month IN ({', '.join(groups)}))",
+        rows=df.select(*ids, *layout.harmonized_monthly()))
+
+
 def pivot_sources(df: DataFrame, ids: list[str]) -> DataFrame:
     """Twelve rows per input row (one per month) with one flag column per released
     source (PRI, PEG, PNG, POG, PRX, MCR, MCD, INS)."""
-    months = [
-        F.struct(F.lit(m).alias("Month"),
-                 *[enrolled(F.col(layout.month_column(s, m))).alias(s) for s in layout.MONTHLY_SOURCES])
-        for m in layout.MONTHS
-    ]
-    return df.select(*ids, F.inline(F.array(*months)))
+    return month_rows(df, ids).select(*ids, "Month", *[month_flag(s).alias(s) for s in layout.MONTHLY_SOURCES])
 
 
 def derived_coverage(df: DataFrame, ids: list[str]) -> DataFrame:
     """Twelve rows per input row with OTH (other coverage) and SLF (uninsured)."""
-    months = [
-        F.struct(F.lit(m).alias("Month"), month_flag("OTH", m).alias("OTH"), month_flag("SLF", m).alias("SLF"))
-        for m in layout.MONTHS
-    ]
-    return df.select(*ids, F.inline(F.array(*months)))
+    return month_rows(df, ids).select(*ids, "Month", month_flag("OTH").alias("OTH"), month_flag("SLF").alias("SLF"))
 
 
 def unpivot_sources(df: DataFrame, ids: list[str], sources: list[str] | None = None) -> DataFrame:
     """One row per input row, month and final source (PRV..SLF) with its flag."""
     sources = sources or layout.FINAL_SOURCES
-    rows = [
-        F.struct(F.lit(m).alias("Month"), F.lit(s).alias("Source"), month_flag(s, m).alias("Enrolled"))
-        for m in layout.MONTHS
-        for s in sources
-    ]
-    return df.select(*ids, F.inline(F.array(*rows)))
+    flags = month_rows(df, ids).select(*ids, "Month", *[month_flag(s).alias(s) for s in sources])
+    return flags.unpivot([*ids, "Month"], sources, "Source", "Enrolled")
 
 
 def exposure_wide(df: DataFrame, ids: list[str], sources: list[str] | None = None) -> DataFrame:

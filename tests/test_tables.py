@@ -115,6 +115,13 @@ def test_rows_with_their_own_key_are_not_shuffled(spark):
     assert "hashpartitioning" not in plan(found) and "Sort" not in plan(found)
 
 
+def test_flags_are_made_on_narrow_rows(spark):
+    """One expression for all 120 flags of a person-year is too large to be compiled."""
+    wide = spark.range(1).selectExpr("'a' AS DUPERSID", "'2018' AS meps_year", *[f"1 AS {c}" for c in layout.harmonized_monthly()])
+    found = reshape.unpivot_sources(wide, ["DUPERSID", "meps_year"])
+    assert found.count() == 120 and "inline" not in plan(found)
+
+
 def test_wide_rows_are_not_sorted_for_their_linkage(spark, data_root):
     joins = plan(tables.pooled_rows(spark, f"{data_root}/sf0.001", ["2018"]))
     assert "ShuffledHashJoin" in joins and "SortMergeJoin" not in joins
