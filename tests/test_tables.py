@@ -135,3 +135,7 @@ def test_write_by_year(spark):
     write_by_year(rows.where("meps_year = '2019'"), path, "overwrite", partitionOverwriteMode="dynamic")
     found = spark.read.schema(rows.schema).parquet(path)
     assert found.exceptAll(rows).count() == 0 and found.count() == 60 and spark.conf.get(setting) == before
+
+
+def test_monthly_enrollment_counts_narrow_rows(spark, data_root):
+    assert "inline" not in plan(coverage.monthly_enrollment_by_source(spark, f"{data_root}/sf0.001"))
