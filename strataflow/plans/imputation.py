@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strataflow import layout
 from strataflow.operators.impute import find_donors, month_cells
+from strataflow.operators.written import write_by_year
 from strataflow.plans.panel import PERSON_YEAR, clean_table, new_run_dir, write_table
 
 
@@ -18,7 +19,7 @@ def fill_months(clean: DataFrame, found: DataFrame) -> DataFrame:
         F.map_from_entries(F.sort_array(F.collect_list(F.struct(column.alias("name"), "code")))).alias("fills"))
     months = set(layout.harmonized_monthly())
     filled = [f"coalesce({c}, try_element_at(fills, '{c}')) AS {c}" if c in months else c for c in clean.columns]
-    return clean.join(fills, PERSON_YEAR, "left").selectExpr(*filled, "coalesce(map_keys(fills), array()) AS imputed_months")
+    return clean.join(fills.hint("shuffle_hash"), PERSON_YEAR, "left").selectExpr(*filled, "coalesce(map_keys(fills), array()) AS imputed_months")
 
 
 def impute_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,5 +31,5 @@ def impute_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_table(spark, data_dir)
     cells = month_cells(clean, *PERSON_YEAR, layout.MONTHLY_SOURCES, layout.MONTHS, layout.month_column)
     found = write_table(spark, find_donors(cells, *PERSON_YEAR), "imputed_codes")
-    fill_months(clean, found).write.partitionBy("meps_year").parquet(new_run_dir(spark, "imputed_person_years"))
+    write_by_year(fill_months(clean, found), new_run_dir(spark, "imputed_person_years"))
     return found

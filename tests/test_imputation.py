@@ -1,7 +1,9 @@
 """Missing months filled from donors, against a search through all people."""
 
 import random
+import re
 
+from strataflow.operators import impute
 from strataflow.operators.impute import find_donors, month_cells
 from strataflow.plans.imputation import fill_months
 from strataflow import layout
@@ -42,3 +44,12 @@ def test_filled_table_keeps_known_codes(spark):
     assert {p: r.pop("imputed_months") for p, r in out.items()} == {"a": ["MCDDEYY", "PRXJAYY"], "b": [], "c": []}
     assert out["a"] == dict(zip(columns, rows[1])) | {"DUPERSID": "a", "PRXJAYY": 1, "MCDDEYY": -1}
     assert out["b"] == dict(zip(columns, rows[1])) and out["c"] == dict(zip(columns, rows[2]))
+
+
+def test_patterns_are_added_up_without_sorting(spark, monkeypatch):
+    plans, write = {}, impute.write_table
+    monkeypatch.setattr(impute, "write_table", lambda s, df, job: plans.update({job: df._jdf.queryExecution().executedPlan().toString()}) or write(s, df, job))
+    rows = spark.createDataFrame([("2018", "a", None, 1), ("2018", "b", 2, 1)], "y string, id string, AJA int, BJA int")
+    found = find_donors(month_cells(rows, "y", "id", ["A", "B"], ["JA"], lambda s, m: s + m), "y", "id")
+    assert [tuple(r) for r in found.collect()] == [("2018", "a", "A", "JA", 1, "b", 2)]
+    assert re.search(r" HashAggregate\(keys=\[[^\]]*around[^\]]*\], functions=\[[^\]]*min\(h", plans["donor_pools"])
