@@ -21,6 +21,7 @@ from strataflow.functions.coverage import cohort_flag
 from strataflow.operators.codebook import decode
 from strataflow.operators.dedupe import dedupe_keys
 from strataflow.operators.design import SurveyDesign
+from strataflow.operators.written import write_by_year
 from strataflow.streaming.ingest import KEYS, received_rows
 from strataflow.streaming.year_table import YearTable, touched_years
 
@@ -48,7 +49,7 @@ def run_share_stream(spark: SparkSession, landing_dir: str, schema: T.StructType
         years = touched_years(batch)
         if not years:
             return
-        batch.write.mode("append").partitionBy("meps_year").parquet(f"{table_dir}/rows")
+        write_by_year(batch, f"{table_dir}/rows", "append")
         estimates = shares_from_rows(received_rows(spark, table_dir, schema, years), labels)
         current_shares(spark, table_dir).replace(estimates, years, batch_id)
 
