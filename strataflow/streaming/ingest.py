@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from strataflow.operators.dedupe import dedupe_keys
 from strataflow.operators.harmonize import stack_years
-from strataflow.operators.written import write_table
+from strataflow.operators.written import write_by_year, write_table
 from strataflow.sources.year_file import read_year_file
 from strataflow.streaming.year_table import YearTable, touched_years
 
@@ -57,7 +57,7 @@ def run_year_file_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
         if not notices:
             return
         stacked = stack_years([read_year_file(spark, n["path"], n["meps_year"]) for n in notices])
-        stacked.write.mode("append").partitionBy("meps_year").parquet(f"{table_dir}/rows")
+        write_by_year(stacked, f"{table_dir}/rows", "append")
         years, schema = touched_years(batch), stacked.schema
         found = dedupe_keys(received_rows(spark, table_dir, schema, years), KEYS)
         found = replace(found, keyed=write_table(spark, found.keyed, "keyed_person_years"))
