@@ -55,11 +55,15 @@ def derived_coverage(df: DataFrame, ids: list[str]) -> DataFrame:
     return month_rows(df, ids).select(*ids, "Month", month_flag("OTH").alias("OTH"), month_flag("SLF").alias("SLF"))
 
 
+def source_months(df: DataFrame, ids: list[str], sources: list[str] | None = None) -> DataFrame:
+    """Twelve rows per input row with one flag column per final source (PRV..SLF)."""
+    return month_rows(df, ids).select(*ids, "Month", *[month_flag(s).alias(s) for s in sources or layout.FINAL_SOURCES])
+
+
 def unpivot_sources(df: DataFrame, ids: list[str], sources: list[str] | None = None) -> DataFrame:
     """One row per input row, month and final source (PRV..SLF) with its flag."""
     sources = sources or layout.FINAL_SOURCES
-    flags = month_rows(df, ids).select(*ids, "Month", *[month_flag(s).alias(s) for s in sources])
-    return flags.unpivot([*ids, "Month"], sources, "Source", "Enrolled")
+    return source_months(df, ids, sources).unpivot([*ids, "Month"], sources, "Source", "Enrolled")
 
 
 def exposure_wide(df: DataFrame, ids: list[str], sources: list[str] | None = None) -> DataFrame:

@@ -84,13 +84,13 @@ def prx_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_enrollment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted people enrolled in each final source in each month of each year."""
-    clean = clean_table(spark, data_dir)
-    long = reshape.unpivot_sources(clean.select(*IDS, "PERWTYYF", *layout.harmonized_monthly()),
-                                   IDS + ["PERWTYYF"])
-    on = F.coalesce(F.col("Enrolled"), F.lit(False))
+    months = reshape.source_months(clean_table(spark, data_dir), ["meps_year", "PERWTYYF"])
+    # Few combinations of flags occur, so their people are added up before they are split by source.
+    held = months.groupBy("meps_year", "Month", *layout.FINAL_SOURCES).agg(F.sum("PERWTYYF").alias("weight"), F.count(F.lit(1)).alias("n"))
+    long = held.unpivot(["meps_year", "Month", "weight", "n"], layout.FINAL_SOURCES, "Source", "Enrolled")
     return long.groupBy("meps_year", "Month", "Source").agg(
-        F.sum(F.when(on, F.col("PERWTYYF")).otherwise(0.0)).alias("enrolled"),
-        F.count_if(on).alias("n_people"),
+        F.sum(F.when(F.col("Enrolled"), F.col("weight")).otherwise(0.0)).alias("enrolled"),
+        F.sum(F.when(F.col("Enrolled"), F.col("n")).otherwise(0)).alias("n_people"),
     )
 
 

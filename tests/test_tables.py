@@ -1,12 +1,14 @@
 """Table jobs on small made-up files, with the rows they must give written out."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strataflow import layout
 from strataflow.operators import reshape
 from strataflow.operators.dedupe import dedupe_keys
 from strataflow.operators.written import new_run_dir, write_by_year
 from strataflow.plans import coverage, estimates, quality, tables
+from strataflow.plans.panel import clean_table
 
 TEXT, NUMBER = "string", "double"
 
@@ -139,3 +141,12 @@ def test_write_by_year(spark):
 
 def test_monthly_enrollment_counts_narrow_rows(spark, data_root):
     assert "inline" not in plan(coverage.monthly_enrollment_by_source(spark, f"{data_root}/sf0.001"))
+
+
+def test_clean_table_reads_only_needed_columns_of_the_yearly_files(spark, data_root):
+    """Single person-years come straight from the files; only settled repeats are written."""
+    clean = clean_table(spark, f"{data_root}/sf0.001")
+    again = clean_table(spark, f"{data_root}/sf0.001").select("DUPERSID", "meps_year", F.col("PERWTYYF").alias("weight"))
+    scans = [line for line in plan(again).splitlines() if "FileScan" in line and "fyc" in line]
+    assert len(scans) == 5 and not any("PRXJA" in line for line in scans)
+    assert clean.join(again, ["DUPERSID", "meps_year"]).where(clean["PERWTYYF"] == again["weight"]).count() == clean.count()
