@@ -75,8 +75,8 @@ class ToxicityModel:
 def _telling_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, max_features: int) -> list[str]:
     """Features whose frequency in toxic text differs from that in unlabelled text by more
     than chance, the most telling ones first."""
-    counts = examples.select("confirmed", F.explode("features").alias("feature")).groupBy("feature").agg(
-        F.count_if("confirmed").alias("a"), F.count_if(~F.col("confirmed")).alias("b")).where("a >= 3 OR b >= 20")
+    found = examples.select("confirmed", F.explode(F.split("features", " ")).alias("feature")).where("feature != ''")
+    counts = found.groupBy("feature").agg(F.count_if("confirmed").alias("a"), F.count_if(~F.col("confirmed")).alias("b")).where("a >= 3 OR b >= 20")
     share = (F.col("a") + F.col("b") + 1) / (n_toxic + n_unlabelled + 2)
     spread = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_unlabelled))
     surprise = F.abs((F.col("a") / n_toxic - F.col("b") / n_unlabelled) / spread)
@@ -107,18 +107,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return pd.Series([" ".join(text_features(t)) for t in texts], dtype=object)
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    examples = docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select("confirmed", F.sha2(text, 256).alias("digest"), F.array_remove(F.split(features(text), " "), "").alias("features"))
+    examples = docs.select(id_col, text_col).join(F.broadcast(ids), id_col).select("confirmed", F.sha2(text, 256).alias("digest"), features(text).alias("features"))
     examples = write_table(spark, examples.dropDuplicates(["confirmed", "digest"]), "toxicity_examples")
     n_toxic, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n_toxic or not n_unlabelled or prior <= 0:
         return ToxicityModel({}, -30.0)
 
     chosen = _telling_features(examples, n_toxic, n_unlabelled, max_features)
-    place = spark.createDataFrame(pd.DataFrame({"feature": pd.Series(chosen, dtype=object), "place": np.arange(len(chosen), dtype=np.int32)}), "feature string, place int")
-    found = examples.select("confirmed", "digest", F.explode_outer("features").alias("feature")).join(F.broadcast(place), "feature", "left")
-    found = found.groupBy("confirmed", "digest").agg(F.sort_array(F.collect_list("place")).alias("places")).orderBy("confirmed", "digest").toPandas()
-    rows = np.repeat(np.arange(len(found)), found["places"].map(len))
-    cols = np.concatenate([np.asarray(p, dtype=np.int64) for p in found["places"]])
+    place = spark.sparkContext.broadcast({f: i for i, f in enumerate(chosen)})
+
+    @F.pandas_udf("binary")
+    def places(found: pd.Series) -> pd.Series:
+        """Packed: collecting lists of numbers for each example would take many times the memory."""
+        known = place.value
+        return pd.Series([np.array(sorted(known[f] for f in x.split(" ") if f in known), dtype="<i4").tobytes() for x in found], dtype=object)
+
+    found = examples.select("confirmed", "digest", places("features").alias("places")).orderBy("confirmed", "digest").toPandas()
+    rows = np.repeat(np.arange(len(found)), found["places"].map(len) // 4)
+    cols = np.frombuffer(b"".join(found["places"]), dtype="<i4").astype(np.int64)
     w, bias = fit_non_negative_pu(rows, cols, found["confirmed"].to_numpy(dtype=bool), len(chosen), min(prior, 0.9))
     return ToxicityModel(dict(zip(chosen, w.tolist())), bias)
 

@@ -74,6 +74,15 @@ def test_toxicity_on_held_out_rows(labelled):
     assert none.score("grumbo") < 0.01
 
 
+def test_toxicity_keeps_features_packed(labelled, monkeypatch):
+    """Lists of features or of their places would fill the memory of executors."""
+    written, write = [], toxicity.write_table
+    monkeypatch.setattr(toxicity, "write_table", lambda session, df, job: written.append(dict(df.dtypes)) or write(session, df, job))
+    monkeypatch.setattr(toxicity.F, "collect_list", None)
+    model = toxicity.fit_toxicity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
+    assert model.weights["grumbo"] > 0 and written[0]["features"] == "string"
+
+
 def test_quality_on_held_out_rows(labelled):
     known, rest = labelled.where("doc_id % 4 > 0"), labelled.where("doc_id % 4 = 0 or doc_id is null")
     model = quality.fit_quality(labelled.select("doc_id", "text"), known.select("doc_id", "quality"))
