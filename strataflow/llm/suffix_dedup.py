@@ -77,6 +77,22 @@ def anchored_runs(data: np.ndarray, doc: int, length: int) -> tuple[np.ndarray,
     return (np.concatenate(runs), np.concatenate(tokens)) if runs else (np.zeros(0, RUN), np.zeros(0, np.uint64))
 
 
+def packed_runs(runs: np.ndarray) -> bytes:
+    """Runs as bytes that a shuffle compresses well: sorted by document, with the same byte
+    of all runs side by side and what one field tells about another left out."""
+    runs = runs[np.lexsort((runs["start"], runs["doc"]))]
+    runs["doc"][1:] -= runs["doc"][:-1].copy()
+    runs["gram"] ^= (runs["context"] >> np.uint64(32)).astype(np.uint32)
+    return runs.view(np.uint8).reshape(-1, RUN.itemsize).T.tobytes()
+
+
+def unpacked_runs(data: bytes) -> np.ndarray:
+    runs = np.frombuffer(data, np.uint8).reshape(RUN.itemsize, -1).T.copy().view(RUN).ravel()
+    runs["doc"] = np.cumsum(runs["doc"])
+    runs["gram"] ^= (runs["context"] >> np.uint64(32)).astype(np.uint32)
+    return runs
+
+
 def later_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the runs by gram, context and place, and which of them in that order
     repeat an earlier one. A run that is there twice doesn't repeat itself."""
@@ -140,11 +156,11 @@ def _find(runs_of: Callable, docs: DataFrame, buckets: int) -> DataFrame:
         order = np.argsort(bucket, kind="stable")
         keys, at = np.unique(bucket[order], return_index=True)
         if len(keys):
-            yield pd.DataFrame({"bucket": keys, "kind": "runs", "data": [x.tobytes() for x in np.split(runs[order], at[1:])]})
+            yield pd.DataFrame({"bucket": keys, "kind": "runs", "data": [packed_runs(x) for x in np.split(runs[order], at[1:])]})
 
     def resolve(group: pd.DataFrame) -> pd.DataFrame:
         sent = group["kind"] == "runs"
-        runs = np.frombuffer(b"".join(group.loc[sent, "data"]), RUN)
+        runs = np.concatenate([np.zeros(0, RUN), *map(unpacked_runs, group.loc[sent, "data"])])
         order, later = later_runs(runs)
         runs = runs[order]
         first = runs[~later]
@@ -196,7 +212,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, bucket_bytes: int = 8 <<
                 yield runs, (hashes % np.uint64(buckets)).astype(np.int64)
 
     mixed = write_table(spark, _per_document(found.where("kind = 'mixed'")), "mixed_runs")
-    again = write_table(spark, _find(single, docs.join(bounded_broadcast(mixed), "id"), buckets).where("kind = 'later'"), "single_runs")
+    # Most documents have mixed runs, so these are no small table beside the texts.
+    again = write_table(spark, _find(single, docs.join(mixed, "id"), buckets).where("kind = 'later'"), "single_runs")
     return write_table(spark, _per_document(found.where("kind = 'later'").unionByName(again)), "repeated_spans")
 
 

@@ -106,6 +106,16 @@ def test_large_group_whose_copies_only_resemble_the_original(spark):
     assert {r.doc_id: r.n_links for r in found}[0] == 1500
 
 
+def test_runs_travel_in_few_bytes():
+    """Hashes don't compress; all else about a run takes less than their size."""
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, 5000, dtype=np.uint8) for _ in range(40)]
+    runs = np.concatenate([suffix_dedup.anchored_runs(t, 10**12 + i, 100)[0] for i, t in enumerate(texts)])
+    packed = suffix_dedup.packed_runs(runs[rng.permutation(len(runs))])
+    assert (suffix_dedup.unpacked_runs(packed) == runs).all()
+    assert len(zlib.compress(packed, 1)) < 17 * len(runs) < 0.7 * runs.nbytes
+
+
 def test_repeated_passages(spark, docs, rows, empty):
     found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     seen = set()
