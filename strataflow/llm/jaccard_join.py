@@ -151,8 +151,10 @@ def _verify(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int, thresho
             out.append(both / (len(p) + len(q) - both))
         return pd.Series(out, dtype=float)
 
+    # Else Spark compares each pair twice, for the filter and for the result, with twice the Python workers.
+    once = similarity.asNondeterministic()
     left, right = (sets.select(F.col("id").alias(c), F.col("ngrams").alias(f"ngrams_{c}")) for c in "ab")
-    exact = likely.join(left, "a").join(right, "b").select("a", "b", similarity("ngrams_a", "ngrams_b").alias("similarity"))
+    exact = likely.join(left, "a").join(right, "b").select("a", "b", once("ngrams_a", "ngrams_b").alias("similarity"))
     return write_table(spark, exact.where(F.col("similarity") >= threshold), "similar_pairs")
 
 

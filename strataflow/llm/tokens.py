@@ -11,8 +11,11 @@ them by another Unicode version.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import re
+import threading
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,9 +31,11 @@ for kind, members in ((SPACE, r"\t-\r \x85\xa0"), (LETTER, "a-zA-ZªµºÀ-ÖØ-
     KINDS[[ord(c) for c in re.findall(f"[{members}]", LATIN)]] = kind
 END_MARK = "\uffff"  # follows each text of a group; texts that hold it aren't Latin
 KINDS[ord(END_MARK)] = END
-ROW_BITS = 20  # remembers up to a million parts, in 40 MB; only speed depends on it
+ROW_BITS = 20  # remembers up to a million parts, in 24 MB; only speed depends on it
 REMEMBERED = 4_000_000  # ids of parts
 GROUP_CHARS = 500_000  # texts are encoded in groups of about this size
+IDLE_SECONDS = 5  # after which an encoder is let go
+_timer: threading.Timer | None = None
 
 
 def byte_letters() -> dict[int, int]:
@@ -87,10 +92,11 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Each row of ``known`` has a part's hash, where its ids begin in ``ids``, how many
-        there are, where its characters begin in ``chars`` and how many these are. The
-        hash decides the row, and a later part may take it over."""
-        self.known = np.zeros((1 << ROW_BITS, 5), dtype=np.uint64)
+        """Each row of ``hashes`` and ``known`` has a part's hash, where its ids begin in
+        ``ids``, how many there are, where its characters begin in ``chars`` and how many
+        these are. The hash decides the row, and a later part may take it over."""
+        self.hashes = np.zeros(1 << ROW_BITS, dtype=np.uint64)
+        self.known = np.zeros((1 << ROW_BITS, 4), dtype=np.uint32)
         self.ids = np.zeros(0, dtype="<u4")
         self.chars = np.zeros(0, dtype="<u2")  # parts of Latin texts need no more
 
@@ -133,8 +139,8 @@ class TextEncoder:
         lengths = np.diff(starts, append=len(chars))
         row = (hashes >> np.uint64(64 - ROW_BITS)).astype(np.int64)
         found = self.known[row]
-        first, count, at = (found[:, k].astype(np.int64) for k in (1, 2, 3))
-        old = (found[:, 0] == hashes) & (found[:, 4] == lengths)
+        first, count, at = (found[:, k].astype(np.int64) for k in (0, 1, 2))
+        old = (self.hashes[row] == hashes) & (found[:, 3] == lengths)
         likely = np.flatnonzero(old)
         old[likely] = same_parts(chars, starts[likely], self.chars, at[likely], lengths[likely])
         new = np.flatnonzero(~old)
@@ -154,7 +160,8 @@ class TextEncoder:
             place = len(self.chars) + np.cumsum(size) - size
             self.chars = np.concatenate([self.chars, chars[np.repeat(starts[one] - place, size) + np.arange(len(self.chars), place[-1] + size[-1])]])
             rows, last = np.unique(row[one], return_index=True)
-            self.known[rows] = np.column_stack([hashes[one], *(x.astype(np.uint64) for x in (begin, n, place, size))])[last]
+            self.hashes[rows] = hashes[one][last]
+            self.known[rows] = np.column_stack([begin, n, place, size])[last]
         return first, count
 
     def _part(self, part: str) -> list[int]:
@@ -164,6 +171,28 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(vocabulary: str) -> TextEncoder:
-    """The encoder of this Python process, which later tasks find with its parts."""
+def _encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(vocabulary)
+
+
+def _let_go() -> None:
+    _encoder.cache_clear()
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+    if trim:
+        trim(0)
+
+
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python process, which later tasks find with its parts.
+
+    Spark's workers live on and run other work, which needs the memory. So the encoder is
+    let go if no task has asked for it for a while; a task that still uses it keeps it.
+    """
+    global _timer
+    if _timer:
+        _timer.cancel()
+    _timer = threading.Timer(IDLE_SECONDS, _let_go)
+    _timer.daemon = True
+    _timer.start()
+    return _encoder(vocabulary)

@@ -106,6 +106,19 @@ def test_large_group_whose_copies_only_resemble_the_original(spark):
     assert {r.doc_id: r.n_links for r in found}[0] == 1500
 
 
+def test_each_pair_is_compared_once(docs, monkeypatch):
+    plans, write = [], jaccard_join.write_table
+
+    def noted(spark, df, job):
+        if job == "similar_pairs":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(spark, df, job)
+
+    monkeypatch.setattr(jaccard_join, "write_table", noted)
+    jaccard_join.near_duplicates(docs)
+    assert plans and {p.count("ArrowEvalPython") for p in plans} == {1}
+
+
 def test_runs_travel_in_few_bytes():
     """Hashes don't compress; all else about a run takes less than their size."""
     rng = np.random.default_rng(3)

@@ -2,9 +2,12 @@
 
 import os
 import random
+import time
+import weakref
 
 import numpy as np
 
+from strataflow.llm import tokens
 from strataflow.llm.tokens import TextEncoder, text_encoder
 
 # Made up for the test: signs on which the split into parts depends.
@@ -30,3 +33,14 @@ def test_parts_with_one_hash_keep_their_own_ids():
         for texts in groups:
             wanted = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
             assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == wanted
+
+
+def test_an_idle_encoder_frees_its_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 1)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = weakref.ref(text_encoder(vocabulary))
+    assert encoder() is text_encoder(vocabulary)
+    until = time.monotonic() + 30
+    while encoder() and time.monotonic() < until:
+        time.sleep(0.1)
+    assert encoder() is None
