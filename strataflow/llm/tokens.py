@@ -31,9 +31,9 @@ for kind, members in ((SPACE, r"\t-\r \x85\xa0"), (LETTER, "a-zA-ZªµºÀ-ÖØ-
     KINDS[[ord(c) for c in re.findall(f"[{members}]", LATIN)]] = kind
 END_MARK = "\uffff"  # follows each text of a group; texts that hold it aren't Latin
 KINDS[ord(END_MARK)] = END
-ROW_BITS = 20  # remembers up to a million parts, in 24 MB; only speed depends on it
-REMEMBERED = 4_000_000  # ids of parts
-GROUP_CHARS = 500_000  # texts are encoded in groups of about this size
+ROW_BITS = 18  # remembers up to 262,144 parts, in 6 MB; only speed depends on it
+REMEMBERED = 1_000_000  # ids of parts
+GROUP_CHARS = 100_000  # texts are encoded in groups of about this size
 IDLE_SECONDS = 5  # after which an encoder is let go
 _timer: threading.Timer | None = None
 
@@ -170,17 +170,24 @@ class TextEncoder:
         return [t.id for t in self.model.tokenize(part.encode("utf-8").decode("latin-1").translate(self.letters))]
 
 
+def _trim() -> None:
+    """Give freed memory back to the system; glibc keeps it otherwise."""
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> TextEncoder:
-    return TextEncoder(vocabulary)
+    encoder = TextEncoder(vocabulary)
+    _trim()  # of what reading the vocabulary and earlier tasks left
+    return encoder
 
 
 def _let_go() -> None:
     _encoder.cache_clear()
-    gc.collect()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
-    if trim:
-        trim(0)
+    _trim()
 
 
 def text_encoder(vocabulary: str) -> TextEncoder:

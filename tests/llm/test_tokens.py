@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 import weakref
 
 import numpy as np
@@ -44,3 +45,16 @@ def test_an_idle_encoder_frees_its_memory(monkeypatch):
     while encoder() and time.monotonic() < until:
         time.sleep(0.1)
     assert encoder() is None
+
+
+def test_an_encoder_of_many_words_stays_small():
+    """Made-up words, nearly all different; several encoders share an executor's memory."""
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(400)) for _ in range(500)]
+    tracemalloc.start()
+    try:
+        for _ in TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(texts):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
